@@ -23,13 +23,20 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str | list[str], keep_carriage_returns: bool = False
+) -> DataFrame:
     """One row per text line (``value``), local or on cluster storage.
 
-    Lines end at ``\\n``, ``\\r\\n`` or ``\\r``; the terminator is not part of
-    the value. Large files split across tasks.
+    Lines are split at ``\\n`` only, so a carriage return inside a line never
+    splits it. A ``\\r`` right before the ``\\n`` belongs to the line break
+    (CRLF files) and is removed unless ``keep_carriage_returns``. Large files
+    split across tasks.
     """
-    return spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    if keep_carriage_returns:
+        return lines
+    return lines.select(F.regexp_replace("value", "\\r$", "").alias("value"))
 
 
 def read_tsv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:

@@ -41,6 +41,11 @@ def decode_metrics(messages: DataFrame) -> DataFrame:
     return decode_json(messages, "value", METRIC_FIELDS, keep=POSITION)
 
 
+def decode_metrics_with_time(messages: DataFrame) -> DataFrame:
+    """As :func:`decode_metrics`, also keeping the broker time ``kafka_ts``."""
+    return decode_json(messages, "value", METRIC_FIELDS, keep=(*POSITION, "kafka_ts"))
+
+
 def shift_age(decoded: DataFrame, by: int = 5) -> DataFrame:
     """Each record with its age raised by ``by`` (NULL stays NULL)."""
     return decoded.select(

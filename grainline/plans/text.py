@@ -40,7 +40,10 @@ def approx_top_words(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
 
 def word_count_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Whole batch word count: read text files, count single-space tokens,
-    write ``word<TAB>count`` lines sorted by word; returns the counts."""
-    counts = tx.word_count(read_lines(spark, source))
+    write ``word<TAB>count`` lines sorted by word; returns the counts.
+
+    Lines are split at newlines only and carriage returns stay inside words,
+    as the tokenizer keeps every character but the space."""
+    counts = tx.word_count(read_lines(spark, source, keep_carriage_returns=True))
     write_key_values(counts, "word", "count", output)
     return counts

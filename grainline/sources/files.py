@@ -24,16 +24,23 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 
 def read_lines(
-    spark: SparkSession, path: str | list[str], keep_carriage_returns: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    keep_carriage_returns: bool = False,
+    recursive: bool = True,
 ) -> DataFrame:
     """One row per text line (``value``), local or on cluster storage.
 
     Lines are split at ``\\n`` only, so a carriage return inside a line never
     splits it. A ``\\r`` right before the ``\\n`` belongs to the line break
-    (CRLF files) and is removed unless ``keep_carriage_returns``. Large files
-    split across tasks.
+    (CRLF files) and is removed unless ``keep_carriage_returns``. With
+    ``recursive`` every file below ``path`` is read. Large files split across
+    tasks.
     """
-    lines = spark.read.option("lineSep", "\n").text(path)
+    reader = spark.read.option("lineSep", "\n")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    lines = reader.text(path)
     if keep_carriage_returns:
         return lines
     return lines.select(F.regexp_replace("value", "\\r$", "").alias("value"))

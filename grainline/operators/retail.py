@@ -14,11 +14,13 @@ RETAIL_SCHEMA = (
 def is_clean(customer: str = "customer_id", description: str = "description") -> Column:
     """A line names a customer (not NULL, not 0) and has a non-empty description.
 
-    NULL-safe: a NULL in either column makes the predicate false, not NULL. A
-    description of only spaces is kept.
+    A NULL in either column makes the predicate NULL, which ``where`` and
+    ``count_if`` both treat as false. Kept as plain comparisons so that the
+    Parquet scan receives them as pushed filters. A description of only
+    spaces is kept.
     """
     c, d = F.col(customer), F.col(description)
-    return F.coalesce(c.isNotNull() & (c != 0) & d.isNotNull() & (d != ""), F.lit(False))
+    return c.isNotNull() & (c != 0) & d.isNotNull() & (d != "")
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:

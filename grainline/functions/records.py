@@ -27,14 +27,20 @@ def parsed(value: Column | str) -> Column:
     return F.try_parse_json(_col(value))
 
 
-def is_object(variant: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+def is_object(value: Column | str, variant: Column) -> Column:
+    """The text parsed as JSON and starts with '{' (after JSON whitespace).
+
+    Looking at the first character is much cheaper than asking the parsed
+    value for its full schema, which walks every nested field.
+    """
+    text = F.ltrim(_col(value), F.lit(" \t\n\r"))
+    return F.coalesce(variant.isNotNull() & text.startswith("{"), F.lit(False))
 
 
 def corrupt_text(value: Column | str, variant: Column) -> Column:
     """The raw value when it is not NULL and not one JSON object, else NULL."""
     v = _col(value)
-    return F.when(v.isNotNull() & ~is_object(variant), v)
+    return F.when(v.isNotNull() & ~is_object(v, variant), v)
 
 
 def typed_field(variant: Column, path: str, kind: str) -> Column:
@@ -87,7 +93,7 @@ def decode_json(
     """
     v = parsed(value)
     staged = df.select(*keep, F.col(value).alias("__value"), v.alias("__variant"))
-    obj = is_object(F.col("__variant"))
+    obj = is_object(F.col("__value"), F.col("__variant"))
     decoded = [
         F.when(obj, typed_field(F.col("__variant"), f"$.{name}", kind)).alias(name)
         for name, kind in fields.items()

@@ -18,6 +18,8 @@ functions; the non-associative running mean uses pandas per block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -168,87 +170,122 @@ INT64_MIN, INT64_MAX = -(1 << 63), (1 << 63) - 1
 MAX_CANDIDATES = 3
 
 
-def _summarise_block(pdf: pd.DataFrame, key: str, order: str, value: str) -> pd.DataFrame:
+def _transfer_summary(values: list[int]) -> tuple[list[int], int, list[int]]:
     """Exact transfer summary of one (key, block) for an unknown incoming state.
 
     The map s -> trunc((s + v) / 2) is monotone and roughly halves the spread
     of possible states, so starting from every possible 64-bit state the
     reachable set is an integer interval that shrinks to at most
-    ``MAX_CANDIDATES`` states within about 64 rows. The summary keeps those
-    first values (``prefix``), the smallest candidate (``lo``) and the final
-    state reached from each candidate (``finals``). A block that never shrinks
-    that far is short, and keeps all its values as prefix with no finals.
+    ``MAX_CANDIDATES`` states within about 64 values. Returns those first
+    values (the prefix), the smallest candidate state after them, and the
+    final state reached from each candidate. A block too short to shrink that
+    far keeps all its values as prefix and has no finals.
     """
-    pdf = pdf.sort_values(order, kind="stable")
-    values = [int(v) for v in pdf[value].to_numpy()]
     lo, hi = INT64_MIN, INT64_MAX
     p = 0
     while p < len(values) and hi - lo + 1 > MAX_CANDIDATES:
         lo, hi = _halve(lo, values[p]), _halve(hi, values[p])
         p += 1
-    finals: list[int] = []
-    if hi - lo + 1 <= MAX_CANDIDATES:
-        states = list(range(lo, hi + 1))
-        rest = values[p:]
-        i = 0
-        while i < len(rest) and len(set(states)) > 1:
-            states = [_halve(s, rest[i]) for s in states]
-            i += 1
-        if i < len(rest):
-            merged = states[0]
-            for v in rest[i:]:
-                merged = _halve(merged, v)
-            states = [merged] * len(states)
-        finals = states
-    return pd.DataFrame(
-        {
-            key: [pdf[key].iloc[0]],
-            "__block": [pdf["__block"].iloc[0]],
-            "first_value": [values[0]],
-            "prefix": [values[:p]],
-            "lo": [lo],
-            "finals": [finals],
-        }
-    )
-
-
-def _chain_blocks(pdf: pd.DataFrame, key: str) -> pd.DataFrame:
-    """Incoming state of every block of one key, walking the summaries in order.
-
-    The first block starts from its own first value: processing a value v from
-    state v leaves v, which is exactly the pass-through of the first value.
+    if hi - lo + 1 > MAX_CANDIDATES:
+        return values, lo, []
+    states = list(range(lo, hi + 1))
+    rest = values[p:]
+    i = 0
+    while i < len(rest) and len(set(states)) > 1:
+        states = [_halve(s, rest[i]) for s in states]
+        i += 1
+    if i < len(rest):
+        merged = states[0]
+        for v in rest[i:]:
+            merged = _halve(merged, v)
+        states = [merged] * len(states)
+    return values[:p], lo, states
+
+
+def _segments(keys: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """[start, end) index ranges of equal (key, block) runs in sorted arrays."""
+    if len(keys) == 0:
+        return []
+    change = np.flatnonzero((keys[1:] != keys[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+    edges = [0, *change.tolist(), len(keys)]
+    return list(zip(edges[:-1], edges[1:], strict=True))
+
+
+def _summaries(batches: Iterator[pd.DataFrame], key: str, value: str) -> Iterator[pd.DataFrame]:
+    """Per (key, block) transfer summaries over a partition sorted by (key, block, order).
+
+    A (key, block) run may continue into the next Arrow batch, so the open
+    run's values are carried over until its end is seen.
     """
-    pdf = pdf.sort_values("__block")
-    incoming: list[int] = []
+    current: tuple[int, int] | None = None
+    values: list[int] = []
+    out: list[tuple] = []
+
+    def close() -> None:
+        prefix, lo, finals = _transfer_summary(values)
+        out.append((current[0], current[1], values[0], prefix, lo, finals))
+
+    for pdf in batches:
+        k, b, v = pdf[key].to_numpy(), pdf["__block"].to_numpy(), pdf[value].to_numpy()
+        for start, end in _segments(k, b):
+            run = (int(k[start]), int(b[start]))
+            if run != current:
+                if current is not None:
+                    close()
+                current, values = run, []
+            values.extend(int(x) for x in v[start:end])
+        if out:
+            yield pd.DataFrame(out, columns=[key, "__block", "first_value", "prefix", "lo", "finals"])
+            out = []
+    if current is not None:
+        close()
+        yield pd.DataFrame(out, columns=[key, "__block", "first_value", "prefix", "lo", "finals"])
+
+
+def _chain(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Incoming state of every block, walking each key's summaries in block order.
+
+    The first block of a key starts from its own first value: processing a
+    value v from state v leaves v, which is the pass-through of the first
+    value.
+    """
+    current = None
     state: int | None = None
-    for first, prefix, lo, finals in zip(
-        pdf["first_value"], pdf["prefix"], pdf["lo"], pdf["finals"], strict=True
-    ):
-        if state is None:
-            state = int(first)
-        incoming.append(state)
-        x = state
-        for v in prefix:
-            x = _halve(x, int(v))
-        state = int(finals[x - int(lo)]) if len(finals) else x
-    return pd.DataFrame(
-        {key: pdf[key].to_numpy(), "__block": pdf["__block"].to_numpy(), "incoming": incoming}
-    )
+    for pdf in batches:
+        incoming: list[int] = []
+        for k, first, prefix, lo, finals in zip(
+            pdf[key], pdf["first_value"], pdf["prefix"], pdf["lo"], pdf["finals"], strict=True
+        ):
+            if k != current:
+                current, state = k, int(first)
+            incoming.append(state)
+            x = state
+            for v in prefix:
+                x = _halve(x, int(v))
+            state = int(finals[x - int(lo)]) if len(finals) else x
+        yield pd.DataFrame(
+            {key: pdf[key].to_numpy(), "__block": pdf["__block"].to_numpy(), "incoming": incoming}
+        )
 
 
-def _finish_block(
-    rows: pd.DataFrame, start: pd.DataFrame, key: str, order: str, value: str
-) -> pd.DataFrame:
-    """Run one block's rows from its exact incoming state."""
-    if rows.empty:
-        return pd.DataFrame({key: [], order: [], value: []})
-    rows = rows.sort_values(order, kind="stable")
-    state = int(start["incoming"].iloc[0])
-    out = np.empty(len(rows), dtype=np.int64)
-    for i, v in enumerate(rows[value].to_numpy()):
-        state = _halve(state, int(v))
-        out[i] = state
-    return pd.DataFrame({key: rows[key].to_numpy(), order: rows[order].to_numpy(), value: out})
+def _finish(
+    batches: Iterator[pd.DataFrame], key: str, order: str, value: str
+) -> Iterator[pd.DataFrame]:
+    """Fold every row from its block's incoming state, over sorted partitions."""
+    current: tuple[int, int] | None = None
+    state = 0
+    for pdf in batches:
+        k, b = pdf[key].to_numpy(), pdf["__block"].to_numpy()
+        v, start_state = pdf[value].to_numpy(), pdf["incoming"].to_numpy()
+        out = np.empty(len(pdf), dtype=np.int64)
+        for start, end in _segments(k, b):
+            run = (int(k[start]), int(b[start]))
+            if run != current:
+                current, state = run, int(start_state[start])
+            for i in range(start, end):
+                state = _halve(state, int(v[i]))
+                out[i] = state
+        yield pd.DataFrame({key: k, order: pdf[order].to_numpy(), value: out})
 
 
 def running_reduce(
@@ -261,27 +298,31 @@ def running_reduce(
     """Per key, fold each value into state = trunc((state + value) / 2); the
     first value passes through. One row per input with the state after it.
 
-    The fold is not associative, so blocks are summarised exactly (see
-    :func:`_summarise_block`), the per-key chain of block summaries fixes
-    every block's incoming state, and each block then runs from that state.
+    The fold is not associative, so each (key, block) is summarised exactly
+    (see :func:`_transfer_summary`), the per-key chain of the small summaries
+    fixes every block's incoming state, and each block then runs from that
+    state. Each pass works over partitions sorted by (key, block, order), so
+    Python is called once per Arrow batch rather than once per group.
     """
-    rows = _blocked(df.select(key, order, value), order, block_size)
-    summary_schema = (
-        f"{key} bigint, __block bigint, first_value bigint, prefix array<bigint>, "
-        "lo bigint, finals array<bigint>"
-    )
-    summaries = rows.groupBy(key, "__block").applyInPandas(
-        lambda pdf: _summarise_block(pdf, key, order, value), schema=summary_schema
+    rows = _blocked(df.select(key, order, value), order, block_size).repartition(key, "__block")
+    sorted_rows = rows.sortWithinPartitions(key, "__block", order)
+    summaries = sorted_rows.mapInPandas(
+        lambda it: _summaries(it, key, value),
+        schema=(
+            f"{key} bigint, __block bigint, first_value bigint, prefix array<bigint>, "
+            "lo bigint, finals array<bigint>"
+        ),
     )
-    starts = summaries.groupBy(key).applyInPandas(
-        lambda pdf: _chain_blocks(pdf, key),
-        schema=f"{key} bigint, __block bigint, incoming bigint",
+    starts = (
+        summaries.repartition(key)
+        .sortWithinPartitions(key, "__block")
+        .mapInPandas(lambda it: _chain(it, key), schema=f"{key} bigint, __block bigint, incoming bigint")
     )
     return (
-        rows.groupBy(key, "__block")
-        .cogroup(starts.groupBy(key, "__block"))
-        .applyInPandas(
-            lambda left, right: _finish_block(left, right, key, order, value),
+        rows.join(starts, [key, "__block"])
+        .sortWithinPartitions(key, "__block", order)
+        .mapInPandas(
+            lambda it: _finish(it, key, order, value),
             schema=f"{key} bigint, {order} bigint, {value} bigint",
         )
     )

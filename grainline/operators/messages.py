@@ -100,17 +100,22 @@ def union_topics(*decoded: DataFrame) -> DataFrame:
 
 
 def metric_points(decoded: DataFrame) -> DataFrame:
-    """One row per (record, field) with a non-NULL value and a host tag."""
-    usable = decoded.where(
+    """One row per (record, field) with a non-NULL value and a host tag.
+
+    The record condition goes into the explode (a NULL map explodes to no
+    rows) rather than into a filter: a filter would be pushed below the
+    decoding projection and parse every message a second time.
+    """
+    usable = (
         F.col("name").isNotNull()
         & F.col("timestamp").isNotNull()
         & F.col("tags")["host_ip"].isNotNull()
     )
-    return usable.select(
+    return decoded.select(
         "name",
         F.col("tags")["host_ip"].alias("host_ip"),
         F.timestamp_millis("timestamp").alias("metric_time"),
-        F.explode("fields").alias("field", "v"),
+        F.explode(F.when(usable, F.col("fields"))).alias("field", "v"),
     ).where(F.col("v").isNotNull())
 
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from grainline.functions import (
     count_to_long,
     half_up_ratio,
@@ -117,4 +115,3 @@ def test_rows_as_json_writes_text_values(spark):
     )
     got = df.select(rows_as_json(df).alias("j")).first().j
     assert got == '{"id":"1","name":"Álgebra","c":"3.0","h":"48","e":"true"}'
-    assert F is not None

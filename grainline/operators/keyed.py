@@ -304,22 +304,29 @@ def running_reduce(
     state. Each pass works over partitions sorted by (key, block, order), so
     Python is called once per Arrow batch rather than once per group.
     """
-    rows = _blocked(df.select(key, order, value), order, block_size).repartition(key, "__block")
-    sorted_rows = rows.sortWithinPartitions(key, "__block", order)
-    summaries = sorted_rows.mapInPandas(
-        lambda it: _summaries(it, key, value),
-        schema=(
-            f"{key} bigint, __block bigint, first_value bigint, prefix array<bigint>, "
-            "lo bigint, finals array<bigint>"
-        ),
+    rows = _blocked(df.select(key, order, value), order, block_size)
+    summaries = (
+        rows.repartition(key, "__block")
+        .sortWithinPartitions(key, "__block", order)
+        .mapInPandas(
+            lambda it: _summaries(it, key, value),
+            schema=(
+                f"{key} bigint, __block bigint, first_value bigint, prefix array<bigint>, "
+                "lo bigint, finals array<bigint>"
+            ),
+        )
     )
     starts = (
         summaries.repartition(key)
         .sortWithinPartitions(key, "__block")
         .mapInPandas(lambda it: _chain(it, key), schema=f"{key} bigint, __block bigint, incoming bigint")
     )
+    # The explicit repartition after the join keeps every (key, block) run in
+    # one task: adaptive execution may split a skewed join partition, but it
+    # never splits a repartition by columns.
     return (
         rows.join(starts, [key, "__block"])
+        .repartition(key, "__block")
         .sortWithinPartitions(key, "__block", order)
         .mapInPandas(
             lambda it: _finish(it, key, order, value),

@@ -1,6 +1,8 @@
-"""Keyed state across micro-batches: means of every n consecutive values per key.
+"""Keyed state across micro-batches: means of every n consecutive values per
+key, and running folds (sum, minimum, arg-minimum, integer mean) per key.
 
-Each key keeps ``(count, total)`` of its unfinished group in the state store.
+For the group means each key keeps ``(count, total)`` of its unfinished group
+in the state store; for the running folds it keeps the fold's current value.
 Within a micro-batch a key's rows are sorted by the order column before they
 are folded, so the result does not depend on where batches are cut as long as
 each key's records arrive in order across batches (the usual guarantee of a
@@ -66,6 +68,104 @@ def count_window_average_stream(
     )
 
 
+FOLD_STATE = StructType(
+    [
+        StructField("state", LongType()),
+        StructField("state_seq", LongType()),
+    ]
+)
+
+FOLD_OUTPUTS = {
+    "sum": "running_sum bigint",
+    "min": "running_min bigint",
+    "min_by": "min_seq bigint, min_value bigint",
+    "reduce": "value bigint",
+}
+
+
+def _halve(s: int, v: int) -> int:
+    t = s + v
+    return t // 2 if t >= 0 else -((-t) // 2)
+
+
+def _running_fold(kind: str, key_name: str, order: str, value: str):
+    """One output row per input row with the fold's value after it.
+
+    State is (state, state_seq): the running value, and for the arg-minimum
+    the order value of the record holding the minimum.
+    """
+
+    def fold(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        current, current_seq = state.get if state.exists else (None, None)
+        seqs, first, second = [], [], []
+        for seq, v in zip(rows[order].to_numpy(), rows[value].to_numpy(), strict=True):
+            seq, v = int(seq), int(v)
+            if kind == "sum":
+                current = v if current is None else current + v
+            elif kind == "min":
+                current = v if current is None else min(current, v)
+            elif kind == "min_by":
+                if current is None or v < current:
+                    current, current_seq = v, seq
+            else:
+                current = v if current is None else _halve(current, v)
+            seqs.append(seq)
+            if kind == "min_by":
+                first.append(current_seq)
+                second.append(current)
+            else:
+                first.append(current)
+        state.update((current, current_seq))
+        columns = {key_name: [key[0]] * len(seqs), order: seqs}
+        if kind == "min_by":
+            columns.update({"min_seq": first, "min_value": second})
+        else:
+            columns[FOLD_OUTPUTS[kind].split(" ")[0]] = first
+        yield pd.DataFrame(columns)
+
+    return fold
+
+
+def running_fold_stream(
+    values: DataFrame,
+    kind: str,
+    key: str = "key",
+    order: str = "seq",
+    value: str = "value",
+) -> DataFrame:
+    """Streaming running fold per key: ``kind`` is sum, min, min_by or reduce
+    (the truncated integer mean of state and value). Rows of a key are folded
+    in order within each micro-batch; the state carries over batches."""
+    return values.groupBy(key).applyInPandasWithState(
+        _running_fold(kind, key, order, value),
+        outputStructType=f"{key} bigint, {order} bigint, {FOLD_OUTPUTS[kind]}",
+        stateStructType=FOLD_STATE,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def run_running_fold(
+    spark: SparkSession,
+    values: DataFrame,
+    kind: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> DataFrame:
+    """Run a streaming running fold into an append-only Parquet sink; returns the sink."""
+    common.use_rocksdb_state(spark)
+    query = common.run(
+        common.append_parquet(running_fold_stream(values, kind), output), checkpoint, every
+    )
+    if every is not None:
+        common.drain(query)
+    return spark.read.parquet(output)
+
+
 def run_count_window_average(
     spark: SparkSession,
     values: DataFrame,

@@ -91,6 +91,13 @@ def student_messages_out(decoded: DataFrame) -> DataFrame:
     )
 
 
+def key_by(records: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition records by key so that each key's records meet in one
+    task; rows are unchanged. Aggregations and joins on the key do this
+    themselves; an explicit keying only pays off before per-partition work."""
+    return records.repartition(*keys)
+
+
 def union_topics(*decoded: DataFrame) -> DataFrame:
     """Several decoded record streams of one type as one, duplicates kept."""
     out = decoded[0].select(*STUDENT_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def load_folder(spark: SparkSession, source: str, dest: str) -> DataFrame:
     """
     table = ingest_files(spark, source, dest)
     root = source.rstrip("/").split(":", 1)[-1].lstrip("/")
-    relative = F.regexp_replace("path", f"^.*?{root}/", "")
+    relative = F.regexp_replace("path", f"^.*?{re.escape(root)}/", "")
     return table.select(
         relative.alias("file"), F.col("length"), F.decode("content", "UTF-8").alias("text")
     )

@@ -129,12 +129,15 @@ def metric_points(decoded: DataFrame) -> DataFrame:
 def metric_minute_stats(decoded: DataFrame, size: str = "1 minute") -> DataFrame:
     """Per window of metric time, name, host and field: points, mean, min, max.
 
-    Windows are tumbling and aligned to the epoch. On a stream, add a
-    watermark on ``metric_time`` before this aggregation to bound its state.
+    Windows are tumbling and aligned to the epoch.
     """
+    return window_stats(metric_points(decoded), size)
+
+
+def window_stats(points: DataFrame, size: str = "1 minute") -> DataFrame:
+    """Statistics of metric points per tumbling window, name, host and field."""
     return (
-        metric_points(decoded)
-        .groupBy(F.window("metric_time", size).alias("w"), "name", "host_ip", "field")
+        points.groupBy(F.window("metric_time", size).alias("w"), "name", "host_ip", "field")
         .agg(
             F.count("v").alias("points"),
             F.avg("v").alias("avg_value"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grainline.operators import epidemic as ep
 from grainline.session import scratch_path
-from grainline.sources.files import read_parquet_table, write_json, write_lines
+from grainline.sources.files import read_lines, read_parquet_table, write_json, write_lines
 
 
 def typed_reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,7 +83,7 @@ def case_reports_to_tsv(spark: SparkSession, tables: str, output: str | None = N
     """
     out = output or scratch_path(spark, "case-reports-tsv")
     write_lines(ep.case_report_lines(read_parquet_table(spark, tables, "case_reports")), out)
-    return spark.read.text(out)
+    return read_lines(spark, out, keep_carriage_returns=True)
 
 
 REPORT_COLUMNS = "result int, sign int, date date, state string, cases bigint, deaths bigint, death_rate double"

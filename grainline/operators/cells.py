@@ -110,7 +110,7 @@ def scan_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-# Reference queries (DuckDB) over a view ``cell_puts``.
+# The same results as DuckDB SQL, over a view ``cell_puts``.
 VALID_PUTS_SQL = """
 SELECT * FROM cell_puts
 WHERE row_key IS NOT NULL AND family IN ('a', 'back') AND columns IS NOT NULL

@@ -204,7 +204,7 @@ def case_report_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference queries (DuckDB) over a view ``case_reports`` of the raw table.
+# The same results as DuckDB SQL, over a view ``case_reports`` of the raw table.
 # The rate is computed in exact integers, rounding half up.
 TYPED_CASE_REPORTS_SQL = """
 SELECT

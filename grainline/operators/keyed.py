@@ -335,7 +335,7 @@ def running_reduce(
     )
 
 
-# Reference queries (DuckDB) over a view ``keyed_values``.
+# The same results as DuckDB SQL, over a view ``keyed_values``.
 RUNNING_SUM_SQL = """
 SELECT key, seq, CAST(sum(value) OVER (PARTITION BY key ORDER BY seq
   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_sum

@@ -65,7 +65,7 @@ def approx_customers_by_country(clean: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-# Reference queries (DuckDB) over a view ``retail_lines``.
+# The same results as DuckDB SQL, over a view ``retail_lines``.
 CLEAN_TRANSACTIONS_SQL = """
 SELECT * FROM retail_lines
 WHERE customer_id IS NOT NULL AND customer_id <> 0

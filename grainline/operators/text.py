@@ -114,7 +114,7 @@ def approx_top_words(
     return merged.orderBy(F.col("count").desc(), F.col("word")).limit(k)
 
 
-# Reference queries (DuckDB) over a view ``text_lines``.
+# The same results as DuckDB SQL, over a view ``text_lines``.
 WORD_TOKENS_SQL = """
 SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, word
 FROM (SELECT line_id, unnest(w) AS word, unnest(generate_series(1, len(w))) AS pos

@@ -86,8 +86,6 @@ def case_reports_to_tsv(spark: SparkSession, tables: str, output: str | None = N
     return read_lines(spark, out, keep_carriage_returns=True)
 
 
-REPORT_COLUMNS = "result int, sign int, date date, state string, cases bigint, deaths bigint, death_rate double"
-
 
 def epidemic_report(
     spark: SparkSession,

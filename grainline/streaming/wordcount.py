@@ -73,7 +73,7 @@ def run_word_count(
     return common.read_upsert_log(spark, output, WINDOW_KEYS)
 
 
-# Reference queries (DuckDB) over a view ``text_lines``; every line counted.
+# The same results as DuckDB SQL, over a view ``text_lines``; every line counted.
 WINDOWED_WORD_COUNT_SQL = """
 SELECT time_bucket(INTERVAL 5 SECOND, sent_at::TIMESTAMP)::TIMESTAMPTZ AS window_start,
   (time_bucket(INTERVAL 5 SECOND, sent_at::TIMESTAMP) + INTERVAL 5 SECOND)::TIMESTAMPTZ AS window_end,

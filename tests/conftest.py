@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder, DuckDB references."""
+"""Shared fixtures: one local Spark session, the test-data folder, DuckDB results."""
 
 from __future__ import annotations
 

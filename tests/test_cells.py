@@ -72,18 +72,18 @@ def test_cell_table_appends_and_versions(spark, puts, tmp_path):
         jobs.write_version(spark, v1, str(tmp_path / "v"), 1)
 
 
-REFERENCES = {
+DUCKDB_SQL = {
     "load_cells": cl.LOAD_CELLS_SQL,
     "rejected_puts": cl.REJECTED_PUTS_SQL,
     "upsert_cells": cl.UPSERT_CELLS_SQL,
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
-    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(REFERENCES[name], tables)
+    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(DUCKDB_SQL[name], tables)
 
 
 def test_scan_rows_equals_brute_force(spark, odd_dir):

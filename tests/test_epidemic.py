@@ -1,4 +1,4 @@
-"""Epidemic report on hand-built rows and against reference SQL on the tables."""
+"""Epidemic report on hand-built rows and against DuckDB SQL on the tables."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ def test_county_increase_keeps_corrections_and_skips_gaps(spark):
     assert got == [("S", "k", D(2020, 5, 2), 3, 1), ("S", "k", D(2020, 5, 5), 1, None)]
 
 
-REFERENCES = {
+DUCKDB_SQL = {
     "parse_case_reports": ep.TYPED_CASE_REPORTS_SQL,
     "daily_totals": ep.DAILY_TOTALS_SQL,
     "daily_increase": ep.DAILY_INCREASE_SQL,
@@ -108,11 +108,11 @@ REFERENCES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
-    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(REFERENCES[name], tables)
+    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(DUCKDB_SQL[name], tables)
 
 
 def test_whole_report_writes_eight_folders(spark, sf001, tmp_path):

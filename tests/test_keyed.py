@@ -77,7 +77,7 @@ def test_running_reduce_on_tables_equals_brute_force(spark, sf001):
     assert got == brute(rows)["reduce"]
 
 
-REFERENCES = {
+DUCKDB_SQL = {
     "running_sum": kd.RUNNING_SUM_SQL,
     "running_min": kd.RUNNING_MIN_SQL,
     "running_min_by": kd.RUNNING_MIN_BY_SQL,
@@ -85,6 +85,6 @@ REFERENCES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
-def test_matches_reference_sql(spark, sf001, name):
-    assert rows_of(getattr(jobs, name)(spark, sf001)) == duck_rows(REFERENCES[name], sf001)
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
+def test_matches_duckdb_sql(spark, sf001, name):
+    assert rows_of(getattr(jobs, name)(spark, sf001)) == duck_rows(DUCKDB_SQL[name], sf001)

@@ -53,7 +53,7 @@ def test_metric_decode_and_minute_stats(spark, sf001):
         assert abs(r.avg_value - sum(vs) / len(vs)) < 1e-9
 
 
-REFERENCES = {
+DUCKDB_SQL = {
     "decode_students": jobs.DECODED_STUDENTS_SQL,
     "shift_age": jobs.SHIFT_AGE_SQL,
     "keep_above": jobs.KEEP_ABOVE_SQL,
@@ -62,8 +62,8 @@ REFERENCES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
-    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(REFERENCES[name], tables)
+    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(DUCKDB_SQL[name], tables)

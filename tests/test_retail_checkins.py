@@ -72,7 +72,7 @@ def test_checkin_metrics_leave_out_null_entries(spark):
     }
 
 
-REFERENCES = {
+DUCKDB_SQL = {
     "clean_transactions": (rt_jobs.clean_transactions, rt.CLEAN_TRANSACTIONS_SQL),
     "cleaning_counts": (rt_jobs.cleaning_counts, rt.CLEANING_COUNTS_SQL),
     "customers_by_country": (rt_jobs.customers_by_country, rt.CUSTOMERS_BY_COUNTRY_SQL),
@@ -81,11 +81,11 @@ REFERENCES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
-    job, sql = REFERENCES[name]
+    job, sql = DUCKDB_SQL[name]
     assert rows_of(job(spark, tables)) == duck_rows(sql, tables)
 
 

@@ -33,7 +33,7 @@ def test_space_tokens_positions(lines):
     assert (1, 1, "") in got and (2, 0, "") in got and all(r[0] != 5 for r in got)
 
 
-REFERENCES = {
+DUCKDB_SQL = {
     "space_tokens": tx.SPACE_TOKENS_SQL,
     "word_tokens": tx.WORD_TOKENS_SQL,
     "top_words": tx.TOP_WORDS_SQL,
@@ -42,11 +42,11 @@ REFERENCES = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCES))
+@pytest.mark.parametrize("name", sorted(DUCKDB_SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, name, folder):
+def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
-    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(REFERENCES[name], tables)
+    assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(DUCKDB_SQL[name], tables)
 
 
 def test_approx_top_words_error_bounds(spark, sf001):

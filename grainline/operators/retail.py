@@ -65,6 +65,46 @@ def approx_customers_by_country(clean: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
+def monthly_revenue(clean: DataFrame) -> DataFrame:
+    """Per country and calendar month of the invoice: sales, cancellations and net.
+
+    ``invoice_date`` is ``M/d/yyyy H:mm`` text (lines whose date does not
+    parse are left out). Amounts are quantity times unit price in exact
+    decimals: sales over invoices not starting with 'C', cancellations (negative)
+    over those that do, net over both. Partial aggregation leaves one row per
+    country and month per task before the shuffle.
+    """
+    when = F.try_to_timestamp(F.col("invoice_date"), F.lit("M/d/yyyy H:mm"))
+    amount = F.col("quantity").cast("decimal(18,0)") * F.col("unit_price").cast("decimal(18,4)")
+    cancelled = F.col("invoice_no").startswith("C")
+    return (
+        clean.select(
+            F.col("country"),
+            F.trunc(F.to_date(when), "month").alias("month"),
+            amount.alias("amount"),
+            cancelled.alias("cancelled"),
+        )
+        .where(F.col("month").isNotNull())
+        .groupBy("country", "month")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum(F.when(~F.col("cancelled"), F.col("amount"))), F.lit(0)).alias("sales"),
+            F.coalesce(F.sum(F.when(F.col("cancelled"), F.col("amount"))), F.lit(0)).alias(
+                "cancellations"
+            ),
+            F.sum("amount").alias("net"),
+        )
+        .select(
+            "country",
+            "month",
+            "lines",
+            F.col("sales").cast("decimal(38,4)").alias("sales"),
+            F.col("cancellations").cast("decimal(38,4)").alias("cancellations"),
+            F.col("net").cast("decimal(38,4)").alias("net"),
+        )
+    )
+
+
 # The same results as DuckDB SQL, over a view ``retail_lines``.
 CLEAN_TRANSACTIONS_SQL = """
 SELECT * FROM retail_lines
@@ -85,3 +125,18 @@ FROM ({CLEAN_TRANSACTIONS_SQL}) GROUP BY country
 TOP_COUNTRIES_SQL = f"""
 SELECT * FROM ({CUSTOMERS_BY_COUNTRY_SQL}) ORDER BY countOfCustomer DESC, Country ASC LIMIT 10
 """
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT country, month, count(*) AS lines,
+  CAST(coalesce(sum(amount) FILTER (WHERE NOT cancelled), 0) AS DECIMAL(38, 4)) AS sales,
+  CAST(coalesce(sum(amount) FILTER (WHERE cancelled), 0) AS DECIMAL(38, 4)) AS cancellations,
+  CAST(sum(amount) AS DECIMAL(38, 4)) AS net
+FROM (
+  SELECT country,
+    date_trunc('month', try_strptime(invoice_date, '%m/%d/%Y %H:%M'))::DATE AS month,
+    CAST(quantity AS DECIMAL(18, 0)) * CAST(unit_price AS DECIMAL(18, 4)) AS amount,
+    starts_with(invoice_no, 'C') AS cancelled
+  FROM ({CLEAN_TRANSACTIONS_SQL}))
+WHERE month IS NOT NULL
+GROUP BY country, month
+"""

@@ -31,6 +31,11 @@ def approx_customers_by_country(spark: SparkSession, tables: str) -> DataFrame:
     return rt.approx_customers_by_country(clean_transactions(spark, tables))
 
 
+def monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales, cancellations and net per country and month over cleaned lines."""
+    return rt.monthly_revenue(clean_transactions(spark, tables))
+
+
 class CleaningRun(NamedTuple):
     clean: DataFrame
     counts: DataFrame

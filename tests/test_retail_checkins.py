@@ -77,6 +77,7 @@ DUCKDB_SQL = {
     "cleaning_counts": (rt_jobs.cleaning_counts, rt.CLEANING_COUNTS_SQL),
     "customers_by_country": (rt_jobs.customers_by_country, rt.CUSTOMERS_BY_COUNTRY_SQL),
     "checkins_by_hour": (ck_jobs.checkins_by_hour, ck.CHECKINS_BY_HOUR_SQL),
+    "monthly_revenue": (rt_jobs.monthly_revenue, rt.MONTHLY_REVENUE_SQL),
     "checkin_hours": (ck_jobs.checkin_hours, ck.CHECKIN_HOURS_SQL),
 }
 
@@ -100,3 +101,16 @@ def test_province_report_is_ordered(spark, odd_dir, tmp_path):
     assert rows_of(got) == duck_rows(ck.CHECKINS_BY_PROVINCE_SQL, odd_dir)
     written = [r.province for r in spark.read.json(str(tmp_path / "prov")).collect()]
     assert written == sorted(written, key=lambda p: (p is not None, p or ""))
+
+
+def test_monthly_revenue_splits_cancellations(spark):
+    rows = [
+        ("1", "s", "d", 2, "12/1/2019 9:16", 0.61, 7, "A"),
+        ("C2", "s", "d", -1, "12/20/2019 10:00", 0.61, 7, "A"),
+        ("3", "s", "d", 3, "1/2/2020 0:05", 1.5, 8, "A"),
+        ("4", "s", "d", 3, "not a date", 1.5, 8, "A"),
+    ]
+    lines = spark.createDataFrame(rows, rt.RETAIL_SCHEMA)
+    got = {(r.month.isoformat(), r.lines, float(r.sales), float(r.cancellations), float(r.net))
+           for r in rt.monthly_revenue(lines).collect()}
+    assert got == {("2019-12-01", 2, 1.22, -0.61, 0.61), ("2020-01-01", 1, 4.5, 0.0, 4.5)}

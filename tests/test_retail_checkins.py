@@ -78,6 +78,7 @@ DUCKDB_SQL = {
     "customers_by_country": (rt_jobs.customers_by_country, rt.CUSTOMERS_BY_COUNTRY_SQL),
     "checkins_by_hour": (ck_jobs.checkins_by_hour, ck.CHECKINS_BY_HOUR_SQL),
     "monthly_revenue": (rt_jobs.monthly_revenue, rt.MONTHLY_REVENUE_SQL),
+    "province_daily": (ck_jobs.province_daily, ck.PROVINCE_DAILY_SQL),
     "checkin_hours": (ck_jobs.checkin_hours, ck.CHECKIN_HOURS_SQL),
 }
 

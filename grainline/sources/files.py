@@ -67,17 +67,22 @@ def read_tsv(spark: SparkSession, path: str | list[str], schema: StructType | st
 
 
 def read_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """CSV with a header row.
 
     With a schema (preferred at scale) the file is read once; without one the
-    types are inferred in an extra pass. Quoted fields may hold separators,
-    quotes and newlines; whitespace is kept as written.
+    types are inferred in an extra pass. Quoted fields may hold separators and
+    quotes; whitespace is kept as written. Set ``multiline`` when quoted
+    fields may hold line breaks: each file is then read by one task instead
+    of being split.
     """
     reader = (
         spark.read.option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(multiline).lower())
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -29,9 +29,10 @@ DEFAULT_BLOCK = 1 << 22
 
 
 def order_block(order: str, block_size: int) -> Column:
-    """Block number of an order value: floor(order / block_size), also below zero."""
-    c = F.col(order)
-    return ((c - F.pmod(c, F.lit(block_size))) / F.lit(block_size)).cast("bigint")
+    """Block number of an order value: floor(order / block_size), also below zero,
+    in exact integer arithmetic."""
+    b = int(block_size)
+    return F.expr(f"(`{order}` - pmod(`{order}`, {b})) div {b}")
 
 
 def _blocked(df: DataFrame, order: str, block_size: int) -> DataFrame:
@@ -141,7 +142,8 @@ def count_window_average(
     position = F.col("__before") + F.row_number().over(local) - 1
     grouped = (
         rows.join(offsets, [key, "__block"])
-        .select(key, order, value, F.floor(position / F.lit(n)).alias("__group"))
+        .select(key, order, value, position.alias("__pos"))
+        .withColumn("__group", F.expr(f"__pos div {int(n)}"))
         .groupBy(key, "__group")
         .agg(
             F.count(F.lit(1)).alias("__size"),

@@ -158,12 +158,16 @@ def window_stats(points: DataFrame, size: str = "1 minute") -> DataFrame:
     )
 
 
-def window_batches(records: DataFrame, ts: str = "kafka_ts", size: str = "1 minute") -> DataFrame:
+def window_batches(
+    records: DataFrame, ts: str = "kafka_ts", size: str = "1 minute", buckets: int | None = None
+) -> DataFrame:
     """All records of each tumbling window as one ordered list with its count.
 
     The list is ordered by (topic, partition, offset). Partial aggregation
-    builds per-task lists before the shuffle; one window's list is the result
-    row itself, so a window must fit in one row.
+    builds per-task lists before the shuffle. One window's list is one row,
+    so a window must fit in a row; with ``buckets`` each window is split by a
+    hash of the record position into up to that many rows (a ``bucket``
+    column is added), which bounds the row size for busy windows.
     """
     record = F.struct(
         *[F.col(c) for c in POSITION],
@@ -172,23 +176,27 @@ def window_batches(records: DataFrame, ts: str = "kafka_ts", size: str = "1 minu
         F.col("password"),
         F.col("age"),
     )
-    return (
-        records.groupBy(F.window(ts, size).alias("w"))
+    keys = [F.window(ts, size).alias("w")]
+    if buckets:
+        keys.append(F.pmod(F.xxhash64(*POSITION), F.lit(int(buckets))).alias("bucket"))
+    out = (
+        records.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("record_count"), F.collect_list(record).alias("__recs"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "record_count",
-            F.transform(
-                F.sort_array("__recs"),
-                lambda r: F.struct(
-                    r["id"].alias("id"),
-                    r["name"].alias("name"),
-                    r["password"].alias("password"),
-                    r["age"].alias("age"),
-                ),
-            ).alias("records"),
-        )
+    )
+    return out.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        *(["bucket"] if buckets else []),
+        "record_count",
+        F.transform(
+            F.sort_array("__recs"),
+            lambda r: F.struct(
+                r["id"].alias("id"),
+                r["name"].alias("name"),
+                r["password"].alias("password"),
+                r["age"].alias("age"),
+            ),
+        ).alias("records"),
     )
 
 

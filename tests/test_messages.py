@@ -67,3 +67,12 @@ DUCKDB_SQL = {
 def test_matches_duckdb_sql(spark, request, name, folder):
     tables = request.getfixturevalue(folder)
     assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(DUCKDB_SQL[name], tables)
+
+
+def test_window_batches_in_buckets_keep_every_record(spark, sf001):
+    good = jobs.valid_students(spark, sf001)
+    whole = msg.window_batches(good).collect()
+    split = msg.window_batches(good, buckets=4).collect()
+    assert sum(r.record_count for r in split) == sum(r.record_count for r in whole)
+    assert all(r.record_count == len(r.records) for r in split)
+    assert max(r.bucket for r in split) < 4

@@ -85,6 +85,35 @@ def state_snapshot(typed: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFr
     )
 
 
+def state_day_totals(typed: DataFrame) -> DataFrame:
+    """Cases and deaths summed per (date, state): dates x states rows.
+
+    Daily totals and every day's state snapshot can be derived from it, so a
+    report needing both scans the raw reports once.
+    """
+    return typed.groupBy("date", "state").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")
+    )
+
+
+def daily_totals_from_states(by_state: DataFrame) -> DataFrame:
+    """Result 1 from per-(date, state) sums (NULL when all of a date's values are NULL)."""
+    return by_state.groupBy("date").agg(
+        F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths")
+    )
+
+
+def snapshot_from_states(by_state: DataFrame, day: str | dt.date = DEFAULT_DAY) -> DataFrame:
+    """Result 3 from per-(date, state) sums."""
+    return by_state.where(F.col("date") == _day(day)).select(
+        _day(day).alias("date"),
+        "state",
+        F.col("cases").alias("totalCases"),
+        F.col("deaths").alias("totalDeaths"),
+        half_up_ratio("deaths", "cases").alias("deathRate"),
+    )
+
+
 def national_death_rate(snapshot: DataFrame) -> DataFrame:
     """Summed deaths over summed cases across states, per date; not a mean of rates."""
     return (

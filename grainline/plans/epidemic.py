@@ -99,16 +99,17 @@ def epidemic_report(
 
     ``<output>/result1`` .. ``result8`` each hold one ordered JSON file (the
     results are one row per date or state, so one file is small). Writing
-    fails if a folder already exists. The daily totals and the state snapshot
-    feed six of the results, so both are checkpointed to the shared
-    checkpoint folder: computed once from the raw scan, with their lineage
-    cut. Returns every written row, tagged by result number, read back from
-    the folders.
+    fails if a folder already exists. All eight results derive from one
+    aggregate of cases and deaths per (date, state), computed in a single
+    scan of the raw reports and checkpointed to the shared checkpoint folder
+    (dates x states rows), so the raw input is read once and later results
+    do not replay its lineage. Returns every written row, tagged by result
+    number, read back from the folders.
     """
     out = output or scratch_path(spark, "epidemic-report")
-    typed = typed_reports(spark, tables)
-    totals = ep.daily_totals(typed).checkpoint(eager=True)
-    snapshot = ep.state_snapshot(typed, day).checkpoint(eager=True)
+    by_state = ep.state_day_totals(typed_reports(spark, tables)).checkpoint(eager=True)
+    totals = ep.daily_totals_from_states(by_state)
+    snapshot = ep.snapshot_from_states(by_state, day)
 
     results: list[tuple[int, DataFrame, list]] = [
         (1, totals, [F.col("date")]),

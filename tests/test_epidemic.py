@@ -60,6 +60,14 @@ def test_snapshot_rates_and_rankings(typed):
     assert sorted((r.sign, r.state) for r in rates) == [(1, "USA"), (2, "X"), (2, "Y"), (2, "Z")]
 
 
+def test_report_shortcuts_equal_direct_results(typed):
+    by_state = ep.state_day_totals(typed)
+    assert rows_of(ep.daily_totals_from_states(by_state)) == rows_of(ep.daily_totals(typed))
+    assert rows_of(ep.snapshot_from_states(by_state, "2020-05-19")) == rows_of(
+        ep.state_snapshot(typed, "2020-05-19")
+    )
+
+
 def test_no_rows_for_a_missing_day(typed):
     snap = ep.state_snapshot(typed, "2021-01-01")
     assert snap.count() == 0
@@ -115,7 +123,9 @@ def test_matches_duckdb_sql(spark, request, name, folder):
     assert rows_of(getattr(jobs, name)(spark, tables)) == duck_rows(DUCKDB_SQL[name], tables)
 
 
-def test_whole_report_writes_eight_folders(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_whole_report_writes_eight_folders(spark, request, folder, tmp_path):
+    sf001 = request.getfixturevalue(folder)
     out = str(tmp_path / "report")
     report = jobs.epidemic_report(spark, sf001, out)
     by_result = {}
@@ -123,8 +133,14 @@ def test_whole_report_writes_eight_folders(spark, sf001, tmp_path):
         by_result.setdefault(r.result, []).append(r)
     assert sorted(by_result) == list(range(1, 9))
     assert len(by_result[4]) == 10 and len(by_result[1]) == jobs.daily_totals(spark, sf001).count()
-    snap_rows = {(r.state, r.totalCases) for r in jobs.state_snapshot(spark, sf001).collect()}
-    assert {(r.state, r.cases) for r in by_result[3]} == snap_rows
+    snap_rows = {(r.state, r.totalCases, r.totalDeaths, r.deathRate) for r in jobs.state_snapshot(spark, sf001).collect()}
+    assert {(r.state, r.cases, r.deaths, r.death_rate) for r in by_result[3]} == snap_rows
+    totals = {(r.date, r.cases, r.deaths) for r in jobs.daily_totals(spark, sf001).collect()}
+    assert {(r.date, r.cases, r.deaths) for r in by_result[1]} == totals
+    increase = {tuple(r) for r in jobs.daily_increase(spark, sf001).collect()}
+    assert {(r.date, r.cases, r.deaths) for r in by_result[2]} == increase
+    rates = {(r.sign, r.state, r.deathRate) for r in jobs.death_rates_report(spark, sf001).collect()}
+    assert {(r.sign, r.state, r.death_rate) for r in by_result[8]} == rates
     with pytest.raises(Exception):
         jobs.epidemic_report(spark, sf001, out)
 

@@ -93,6 +93,9 @@ def read_csv(
 
 def _ordered(df: DataFrame, order: list[Column] | None, files: int | None) -> DataFrame:
     if order:
+        if files == 1:
+            # One file: no range boundaries to sample, just one sorted partition.
+            return df.repartition(1).sortWithinPartitions(*order)
         if files:
             return df.repartitionByRange(files, *order).sortWithinPartitions(*order)
         return df.orderBy(*order)

@@ -91,8 +91,15 @@ def decode_json(
     A corrupt message has all fields NULL and its text in ``corrupt``; a NULL
     message has all fields NULL and a NULL ``corrupt``.
     """
-    v = parsed(value)
-    staged = df.select(*keep, F.col(value).alias("__value"), v.alias("__variant"))
+    # The parse runs inside a one-row generator: filters on decoded fields
+    # cannot be pushed below a Generate, so each message is parsed exactly
+    # once however the decoded columns are filtered afterwards.
+    staged = df.select(
+        *keep,
+        F.inline(
+            F.array(F.struct(F.col(value).alias("__value"), parsed(value).alias("__variant")))
+        ),
+    )
     obj = is_object(F.col("__value"), F.col("__variant"))
     decoded = [
         F.when(obj, typed_field(F.col("__variant"), f"$.{name}", kind)).alias(name)

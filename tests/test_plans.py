@@ -40,3 +40,9 @@ def test_distinct_count_aggregates_by_country_and_customer_first(spark, sf001):
     p = plan(retail.customers_by_country(spark, sf001))
     assert p.count("HashAggregate") >= 3
     assert "keys=[country#" in p.replace(" ", "") or "country" in p
+
+
+def test_filters_on_decoded_fields_parse_each_message_once(spark, sf001):
+    for df in (messages.keep_above(spark, sf001), messages.valid_students(spark, sf001)):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        assert optimized.count("parseJson") == 1

@@ -175,6 +175,24 @@ def ingest_files(
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(source).select("path", "modificationTime", "length", "content")
-    files.write.mode("overwrite").parquet(dest)
+    listed = reader.load(source)
+    files = listed.select("path", "modificationTime", "length", "content")
+    # The binary-file source reads no split, hence no row, for a zero-length
+    # file; the file index Spark already listed still names it, so such files
+    # are added back with an empty content.
+    def key(c):
+        return F.regexp_replace(c, "^file:/+", "file:/")
+
+    every = spark.createDataFrame([(p,) for p in listed.inputFiles()], "path string")
+    empty = every.join(
+        files.select(key(F.col("path")).alias("__key")),
+        key(every["path"]) == F.col("__key"),
+        "left_anti",
+    ).select(
+        key(F.col("path")).alias("path"),
+        F.lit(None).cast("timestamp").alias("modificationTime"),
+        F.lit(0).cast("bigint").alias("length"),
+        F.lit(b"").cast("binary").alias("content"),
+    )
+    files.unionByName(empty).write.mode("overwrite").parquet(dest)
     return spark.read.parquet(dest)

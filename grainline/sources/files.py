@@ -9,6 +9,8 @@ all rows through one task.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -183,7 +185,8 @@ def ingest_files(
     def key(c):
         return F.regexp_replace(c, "^file:/+", "file:/")
 
-    every = spark.createDataFrame([(p,) for p in listed.inputFiles()], "path string")
+    # The index names files as escaped URIs; the rows carry unescaped paths.
+    every = spark.createDataFrame([(unquote(p),) for p in listed.inputFiles()], "path string")
     empty = every.join(
         files.select(key(F.col("path")).alias("__key")),
         key(every["path"]) == F.col("__key"),

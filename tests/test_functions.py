@@ -115,3 +115,10 @@ def test_rows_as_json_writes_text_values(spark):
     )
     got = df.select(rows_as_json(df).alias("j")).first().j
     assert got == '{"id":"1","name":"Álgebra","c":"3.0","h":"48","e":"true"}'
+
+
+def test_hour_of_day_follows_daylight_saving(spark):
+    # 01:00 UTC in July (EDT, UTC-4) and in January (EST, UTC-5).
+    df = spark.createDataFrame([(1594688400000,), (1578963600000,)], "ms long")
+    got = [r.h for r in df.select(hour_of_day("ms", "America/New_York").alias("h")).collect()]
+    assert got == ["21", "20"]

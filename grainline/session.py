@@ -8,9 +8,12 @@ which is installed only when the session has none.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -46,3 +49,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
             "outputs and checkpoints"
         )
     return f"{root}/grainline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    Cuts the lineage, so later jobs neither repeat the work nor lose it with an
+    executor, and tells the planner the table's true size.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers (once per application)."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    above = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = os.path.join(tempfile.mkdtemp(prefix="grainline-pkg-"), "grainline")
+    sc.addPyFile(shutil.make_archive(target, "zip", above, "grainline"))
+    _SHIPPED.add(sc.applicationId)

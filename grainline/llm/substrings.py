@@ -122,10 +122,12 @@ def _without(window: int):
             for text, found in zip(texts, repeated):
                 words = (text or "").encode("utf-8", "replace").split()
                 total = len(words)
-                if found is not None and len(found):
+                if found is not None and len(found) and total >= window:
                     gone = np.zeros(total + 1, np.int64)
                     np.add.at(gone, [f["first"] for f in found], 1)
-                    np.add.at(gone, [f["last"] + window for f in found], -1)
+                    # A last window of -1: the whole text is a copy.
+                    ends = [total if f["last"] < 0 else f["last"] + window for f in found]
+                    np.add.at(gone, ends, -1)
                     words = [w for w, n in zip(words, np.cumsum(gone)) if not n]
                 rows.append((b" ".join(words).decode(), total, total - len(words)))
             yield pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
@@ -133,6 +135,13 @@ def _without(window: int):
     return F.pandas_udf(cut, T.StructType.fromDDL("text string, n_words long, n_removed long"))
 
 
+def _spread(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Values that occur in several documents, with the smallest id. Written before it is
+    joined, so that Spark can split a value that very many documents share."""
+    ids = rows.groupBy(*by).agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+    return ids.where("least < most").drop("most")
+
+
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents whose text has lost its repeated passages, with n_words and n_removed.
 
@@ -148,20 +157,33 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     anchors = materialized(
         own.select(*key, "text").mapInArrow(_anchors(window), "anchor long, doc_id long, text_key int, at int"), "anchors"
     )
-    ids = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = anchors.join(ids.where("low < high"), "anchor").groupBy(*key).agg(F.collect_list("at").alias("anchors"))
+    # Of identical texts only the one with the smallest id needs comparing.
+    same = ["text_key", "text_hash", "size"]
+    texts = materialized(
+        own.select(*key, F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size")).distinct(), "texts"
+    )
+    firsts = materialized(_spread(texts, same), "first-texts")
+    copies = materialized(texts.join(firsts, same).where("doc_id > least").select(*key), "copies")
+
+    shared = (
+        anchors.join(materialized(_spread(anchors, ["anchor"]), "shared-anchors"), "anchor")
+        .groupBy(*key)
+        .agg(F.collect_list("at").alias("anchors"))
+        .join(copies, key, "left_anti")
+    )
     windows = materialized(
         own.select(*key, "text")
         .join(shared, key)
         .mapInArrow(_windows(window), "hash long, doc_id long, text_key int, first int, last int"),
         "windows",
     )
-    least = windows.where("hash is not null").groupBy("hash").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most")
-    )
-    repeated = windows.join(least.where("least < most"), "hash").where("doc_id > least").select(*key, "first", "last")
+    open_windows = windows.where("hash is not null")
+    least = materialized(_spread(open_windows, ["hash"]), "shared-windows")
+    repeated = open_windows.join(least, "hash").where("doc_id > least").select(*key, "first", "last")
+    whole = copies.select(*key, F.lit(0).alias("first"), F.lit(-1).alias("last"))
     removed = (
         repeated.unionByName(windows.where("hash is null").select(*key, "first", "last"))
+        .unionByName(whole)
         .groupBy(*key)
         .agg(F.collect_list(F.struct("first", "last")).alias("repeated"))
     )

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes worked on together; longer texts are taken whole, their bytes in such pieces.
-CHUNK = 2_000_000
+CHUNK = 1_000_000
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 BYTE_VALUES = np.random.Generator(np.random.PCG64(11)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}

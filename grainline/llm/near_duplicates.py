@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, mixed, window_hashes, within_texts
+from grainline.llm.urls import bloom_blocks, with_possible
 from grainline.llm.words import table
 from grainline.session import materialized
 
@@ -177,9 +178,11 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("a", "b", "agreeing"),
         "likely-pairs",
     )
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ids = materialized(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+    # Most texts have no likely partner; a small filter keeps them out of the shuffle.
+    texts = with_possible(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), F.col("id"), *bloom_blocks(ids, "id"))
     sets = materialized(
-        docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id").dropDuplicates(["id"])
+        texts.where("possible").select("id", "text").join(ids, "id").dropDuplicates(["id"])
         .mapInArrow(_sets, "id long, shingles binary"),
         "shingle-sets",
     )

@@ -21,7 +21,7 @@ from grainline.session import materialized
 URLS_PER_BLOCK = 16
 #: Most blocks of a filter: 2 ** 18 blocks are 8 MB of bits.
 MAX_BLOCKS = 2**18
-WORDS = ("w0", "w1", "w2", "w3")
+WORDS = ("filter_0", "filter_1", "filter_2", "filter_3")
 
 
 def url_host(url: Column) -> Column:
@@ -79,6 +79,19 @@ def bloom_blocks(keys: DataFrame, key: str, max_blocks: int = MAX_BLOCKS) -> tup
     return placed.groupBy("block").agg(*[F.bit_or(n).alias(n) for n in WORDS]), blocks
 
 
+def with_possible(rows: DataFrame, key: Column, bloom: DataFrame, blocks: int) -> DataFrame:
+    """Add ``possible``: false only for rows whose key is surely not in the filter."""
+    block, words = _place(key, blocks)
+    # The filter has a fixed greatest size, so it can always be sent to every task.
+    found = rows.withColumn("filter_block", block).join(
+        F.broadcast(bloom.withColumnRenamed("block", "filter_block")), "filter_block", "left"
+    )
+    hit = F.lit(True)
+    for word, name in zip(words, WORDS):
+        hit = hit & (F.coalesce(F.col(name), F.lit(0)).bitwiseAND(word) == word)
+    return found.withColumn("possible", hit).drop("filter_block", *WORDS)
+
+
 def url_verdicts(
     pages: DataFrame,
     listed: DataFrame,
@@ -102,14 +115,8 @@ def url_verdicts(
         .withColumn("found_rule", first_rule(F.col("host"), F.col("path"), rules))
         .withColumn("canonical", F.coalesce(canonical_url(F.col("url")), F.lit("")))
     )
-    block, words = _place(F.col("canonical"), blocks)
-    probed = judged.withColumn("probe", block).join(
-        # Bounded by max_blocks, however long the list is.
-        F.broadcast(bloom.withColumnRenamed("block", "probe")), "probe", "left"
-    )
-    hit = F.col("found_rule").isNull()
-    for word, name in zip(words, WORDS):
-        hit = hit & (F.coalesce(F.col(name), F.lit(0)).bitwiseAND(word) == word)
+    probed = with_possible(judged, F.col("canonical"), bloom, blocks)
+    hit = F.col("found_rule").isNull() & F.col("possible")
     columns = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
 
     def shown(rows: DataFrame, verdict: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, mixed, window_hashes
-from grainline.llm.words import table
+from grainline.llm.words import short_batches, table
 from grainline.session import materialized
 
 #: Window sizes; an item uses the largest that fits. Shorter items than the first are compared whole.
@@ -147,6 +147,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> Dat
     leaked if changing at most the share ``edits`` of its words gives a part of the text.
     Missing and empty texts match nothing, nor do items of fewer than three words.
     """
+    short_batches(docs.sparkSession)
     index = materialized(
         items.select(F.col("item_id").cast("long").alias("item_id"), plain_text(F.col("text")).alias("text")).mapInArrow(
             _item_windows, "item_id long, offset int, start long, keys array<long>, words binary"

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, mixed, window_hashes, within_texts
 from grainline.llm.urls import bloom_blocks, with_possible
-from grainline.llm.words import table
+from grainline.llm.words import short_batches, table
 from grainline.session import materialized
 
 SHINGLE, BANDS, ROWS = 5, 6, 2
@@ -145,6 +145,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     (whether the row is that document). Missing and empty texts are groups of their own, rows
     without doc_id have no group and are kept, and repeated ids belong together.
     """
+    short_batches(docs.sparkSession)
     rows = materialized(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
             _signatures,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, window_hashes, within_texts
-from grainline.llm.words import table
+from grainline.llm.words import short_batches, table
 from grainline.session import materialized
 
 WINDOW, ANCHOR = 50, 12
@@ -150,6 +150,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
     never count as copies of each other; rows without one are left whole; input
     columns named like an added one are replaced.
     """
+    short_batches(docs.sparkSession)
     columns = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
     rows = docs.select(*columns, "text")
     own = rows.where("doc_id is not null").withColumn("text_key", F.hash("text"))

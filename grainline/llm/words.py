@@ -24,3 +24,13 @@ def word_count(text: Column) -> Column:
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often it is used."""
     return F.transform(F.array(value), use)[0]
+
+
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python at most ``rows`` at a time, which bounds a worker's memory.
+
+    Holds for the session; a smaller setting stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)

@@ -19,9 +19,11 @@ def half_up_ratio(num: Column | str, den: Column | str, scale: int = 4) -> Colum
     n = (F.col(num) if isinstance(num, str) else num).cast("decimal(38,0)")
     d = (F.col(den) if isinstance(den, str) else den).cast("decimal(38,0)")
     unit = 10**scale
-    magnitude = (F.abs(n) * F.lit(2 * unit) + F.abs(d)).cast("decimal(38,0)") / (
-        F.abs(d) * F.lit(2)
-    ).cast("decimal(38,0)")
-    rounded = F.floor(magnitude)
-    signed = F.signum(n) * F.signum(d) * rounded.cast("double")
+    magnitude = F.call_function(
+        "div",
+        (F.abs(n) * F.lit(2 * unit) + F.abs(d)).cast("decimal(38,0)"),
+        # A zero denominator gives NULL below; it must not fail the division.
+        F.nullif(F.abs(d) * F.lit(2), F.lit(0)).cast("decimal(38,0)"),
+    )
+    signed = F.signum(n) * F.signum(d) * magnitude.cast("double")
     return F.when(d != 0, signed / F.lit(float(unit)))

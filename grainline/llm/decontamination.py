@@ -29,6 +29,8 @@ START = 3
 WALKS, TABLES, PLACES = 3, 4, 4
 #: Bits of a filter sent to every task, whatever the number of items.
 FILTER_BITS = 2**24
+#: Windows worked on together, which bounds a task's memory for texts of any length.
+PORTION = 10_000
 #: Share of an item's words that edits may change.
 EDITS = 0.2
 _random = np.random.Generator(np.random.PCG64(3))
@@ -105,17 +107,20 @@ def _candidates(starts_filter, keys_filter, longest: int):
                 owner = np.searchsorted(bounds, starts, side="right") - 1
                 inside = starts + START <= bounds[owner + 1]
                 starts, owner = starts[inside], owner[inside]
-                for size in SIZES if len(starts) else ():
-                    keys = embedded_keys(words, starts, bounds[owner + 1], size)
-                    which, column = np.nonzero(known(keys, keys_filter))
-                    at, text = starts[which], owner[which]
+                for begin in range(0, len(starts), PORTION):
+                    at, text = starts[begin : begin + PORTION], owner[begin : begin + PORTION]
+                    keys = np.hstack([embedded_keys(words, at, bounds[text + 1], size) for size in SIZES])
+                    hits = known(keys, keys_filter)
+                    some = hits.any(axis=1)
+                    at, text, keys, hits = at[some], text[some], keys[some], hits[some]
+                    ends = np.r_[0, np.cumsum(hits.sum(axis=1))].astype(np.int32)
                     low = np.maximum(at - longest, bounds[text])
                     high = np.minimum(at + longest, bounds[text + 1])
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": batch["doc_id"].take(pa.array(first + text)),
                             "text_key": batch["text_key"].take(pa.array(first + text)),
-                            "key": pa.array(keys[which, column].view(np.int64)),
+                            "keys": pa.ListArray.from_arrays(ends, pa.array(keys[hits].view(np.int64))),
                             "at": pa.array((at - bounds[text]).astype(np.int32)),
                             "around": pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary()),
                         }
@@ -154,23 +159,30 @@ def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> Dat
         ),
         "item-windows",
     )
-    keyed = index.select("item_id", "offset", "words", F.explode("keys").alias("key"))
+    item = F.xxhash64("words").alias("item_key")
+    keyed = index.select("item_id", item, "offset", F.explode("keys").alias("key"))
     longest = index.agg(F.max(F.octet_length("words"))).first()[0] or 0
     share = docs.sparkSession.sparkContext.broadcast
     find = _candidates(share(_filter(index, "start")), share(_filter(keyed, "key")), int(longest // 8 * (1 + edits)) + 1)
     found = materialized(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), plain_text(F.col("text")).alias("text"))
-        .mapInArrow(find, "doc_id long, text_key int, key long, at int, around binary"),
+        .mapInArrow(find, "doc_id long, text_key int, keys array<long>, at int, around binary"),
         "candidates",
     )
-    # One comparison for all windows that place an item at the same point of a text.
+    # One comparison for all windows that place an item at the same point of a text. Texts
+    # join only the places that are left.
     places = (
-        found.join(materialized(keyed, "item-keys"), "key")
-        .groupBy("doc_id", "text_key", "item_id", (F.col("at") - F.col("offset")).alias("place"))
-        .agg(F.first("around").alias("around"), F.first("words").alias("words"))
+        found.select("doc_id", "text_key", "at", F.explode("keys").alias("key"))
+        .join(materialized(keyed, "item-keys"), "key")
+        .groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("at") - F.col("offset")).alias("place"))
+        .agg(F.min("at").alias("at"))
     )
+    texts = found.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), F.col("at").alias("in_at"), "around")
+    here = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")) & (F.col("at") == F.col("in_at"))
     return (
-        places.withColumn("n_edits", _edits("words", "around"))
+        places.join(index.select(item, "words").dropDuplicates(["item_key"]), "item_key")
+        .join(texts, here)
+        .withColumn("n_edits", _edits("words", "around"))
         .where(F.col("n_edits") <= edits * F.octet_length("words") / 8)
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.min("n_edits").alias("n_edits"))

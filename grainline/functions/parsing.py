@@ -28,7 +28,7 @@ def count_to_long(col: Column | str) -> Column:
     """Text holding a decimal number to its integer part as ``bigint``.
 
     '12' and '12.0' both give 12. Empty text, 'n/a', other text and NULL give
-    NULL. Going through a wide decimal keeps '3.0' (which a direct cast to
-    bigint rejects) and never loses digits of an integral value.
+    NULL. The fraction is cut off as text, so that no number of nines rounds up.
     """
-    return _col(col).try_cast("decimal(38,10)").try_cast("bigint")
+    whole = F.regexp_replace(_col(col), r"^(\s*[+-]?[0-9]+)\.[0-9]*\s*$", "$1")
+    return whole.try_cast("decimal(38,10)").try_cast("bigint")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+#: Last entry of the list that a message is parsed in.
+END = "end of message"
 
 
 def _col(col: Column | str) -> Column:
@@ -23,18 +25,26 @@ def _col(col: Column | str) -> Column:
 
 
 def parsed(value: Column | str) -> Column:
-    """The message parsed as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(value))
+    """The message as first entry of a VARIANT list, NULL when it is not valid JSON.
+
+    The JSON parser ignores text after the first value. In a list that closes with a
+    known entry, such text breaks the list or displaces that entry.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit(f',"{END}"]')))
 
 
 def is_object(value: Column | str, variant: Column) -> Column:
-    """The text parsed as JSON and starts with '{' (after JSON whitespace).
+    """The text is one JSON object and nothing else; ``variant`` comes from :func:`parsed`.
 
     Looking at the first character is much cheaper than asking the parsed
-    value for its full schema, which walks every nested field.
+    value for its full schema, which walks every nested field. An object that
+    repeats a key is ambiguous and does not count.
     """
     text = F.ltrim(_col(value), F.lit(" \t\n\r"))
-    return F.coalesce(variant.isNotNull() & text.startswith("{"), F.lit(False))
+    alone = (F.try_variant_get(variant, "$[1]", "string") == END) & F.try_variant_get(
+        variant, "$[2]", "variant"
+    ).isNull()
+    return F.coalesce(text.startswith("{") & alone, F.lit(False))
 
 
 def corrupt_text(value: Column | str, variant: Column) -> Column:
@@ -102,7 +112,7 @@ def decode_json(
     )
     obj = is_object(F.col("__value"), F.col("__variant"))
     decoded = [
-        F.when(obj, typed_field(F.col("__variant"), f"$.{name}", kind)).alias(name)
+        F.when(obj, typed_field(F.col("__variant"), f"$[0].{name}", kind)).alias(name)
         for name, kind in fields.items()
     ]
     return staged.select(

@@ -7,7 +7,7 @@ records or on a stream of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.records import decode_json, encode_json
@@ -21,6 +21,8 @@ METRIC_FIELDS = {
     "fields": "map<string,double>",
     "tags": "map<string,string>",
 }
+#: First and last millisecond, from 1970, of the years 1 to 9999.
+YEARS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def decode_students(messages: DataFrame) -> DataFrame:
@@ -47,9 +49,9 @@ def decode_metrics_with_time(messages: DataFrame) -> DataFrame:
 
 
 def shift_age(decoded: DataFrame, by: int = 5) -> DataFrame:
-    """Each record with its age raised by ``by`` (NULL stays NULL)."""
+    """Each record with its age raised by ``by`` (NULL stays NULL, as does an overflow)."""
     return decoded.select(
-        *POSITION, "id", "name", "password", (F.col("age") + F.lit(by)).alias("age")
+        *POSITION, "id", "name", "password", F.try_add("age", F.lit(by)).alias("age")
     )
 
 
@@ -91,13 +93,6 @@ def student_messages_out(decoded: DataFrame) -> DataFrame:
     )
 
 
-def key_by(records: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition records by key so that each key's records meet in one
-    task; rows are unchanged. Aggregations and joins on the key do this
-    themselves; an explicit keying only pays off before per-partition work."""
-    return records.repartition(*keys)
-
-
 def union_topics(*decoded: DataFrame) -> DataFrame:
     """Several decoded record streams of one type as one, duplicates kept."""
     out = decoded[0].select(*STUDENT_COLUMNS)
@@ -107,21 +102,23 @@ def union_topics(*decoded: DataFrame) -> DataFrame:
 
 
 def metric_points(decoded: DataFrame) -> DataFrame:
-    """One row per (record, field) with a non-NULL value and a host tag.
+    """One row per (record, field) with a non-NULL value, a host tag and a time
+    within the years 1 to 9999.
 
     The record condition goes into the explode (a NULL map explodes to no
     rows) rather than into a filter: a filter would be pushed below the
     decoding projection and parse every message a second time.
     """
+    in_years = F.col("timestamp").between(*YEARS)
     usable = (
         F.col("name").isNotNull()
-        & F.col("timestamp").isNotNull()
+        & in_years
         & F.col("tags")["host_ip"].isNotNull()
     )
     return decoded.select(
         "name",
         F.col("tags")["host_ip"].alias("host_ip"),
-        F.timestamp_millis("timestamp").alias("metric_time"),
+        F.timestamp_millis(F.when(in_years, F.col("timestamp"))).alias("metric_time"),
         F.explode(F.when(usable, F.col("fields"))).alias("field", "v"),
     ).where(F.col("v").isNotNull())
 
@@ -158,6 +155,30 @@ def window_stats(points: DataFrame, size: str = "1 minute") -> DataFrame:
     )
 
 
+def host_outliers(stats: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Minutes in which a host's field strays from its usual value.
+
+    ``stats`` holds one row per minute (see :func:`metric_minute_stats`). A minute is
+    returned when its mean lies more than ``limit`` sample standard deviations from
+    the mean of the minute means of the same UTC hour. Hours with one minute or with
+    equal values have no outliers. An hour has at most 60 rows, so no group grows.
+    """
+    hour = Window.partitionBy("name", "host_ip", "field", F.floor(F.unix_seconds("window_start") / 3600))
+    v = F.col("avg_value")
+    rated = stats.select(
+        "window_start",
+        "name",
+        "host_ip",
+        "field",
+        "avg_value",
+        F.avg(v).over(hour).alias("hour_mean"),
+        F.stddev_samp(v).over(hour).alias("hour_deviation"),
+        (F.min(v).over(hour) < F.max(v).over(hour)).alias("varies"),
+    )
+    far = F.abs(v - F.col("hour_mean")) > limit * F.col("hour_deviation")
+    return rated.where(F.col("varies") & far).drop("varies")
+
+
 def window_batches(
     records: DataFrame, ts: str = "kafka_ts", size: str = "1 minute", buckets: int | None = None
 ) -> DataFrame:

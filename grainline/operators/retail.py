@@ -68,8 +68,8 @@ def approx_customers_by_country(clean: DataFrame, rsd: float = 0.01) -> DataFram
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Per country and calendar month of the invoice: sales, cancellations and net.
 
-    ``invoice_date`` is ``M/d/yyyy H:mm`` text (lines whose date does not
-    parse are left out). Amounts are quantity times unit price in exact
+    ``invoice_date`` is ``M/d/yyyy H:mm`` text; lines whose date does not
+    parse count under a NULL month. Amounts are quantity times unit price in exact
     decimals: sales over invoices not starting with 'C', cancellations (negative)
     over those that do, net over both. Partial aggregation leaves one row per
     country and month per task before the shuffle.
@@ -84,7 +84,6 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
             amount.alias("amount"),
             cancelled.alias("cancelled"),
         )
-        .where(F.col("month").isNotNull())
         .groupBy("country", "month")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -137,6 +136,5 @@ FROM (
     CAST(quantity AS DECIMAL(18, 0)) * CAST(unit_price AS DECIMAL(18, 4)) AS amount,
     starts_with(invoice_no, 'C') AS cancelled
   FROM ({CLEAN_TRANSACTIONS_SQL}))
-WHERE month IS NOT NULL
 GROUP BY country, month
 """

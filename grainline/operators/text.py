@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,42 +76,19 @@ def count_lines_containing(
     return counts.select(F.inline(pairs))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's words, at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly, added to the summary, and the summary
-    is cut back by subtracting its (capacity+1)-th largest count. Every
-    estimate undercounts by at most n/(capacity+1) for n words seen.
-    """
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["word"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > capacity:
-            cut = summary.nlargest(capacity + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-
 def approx_top_words(
     lines: DataFrame, k: int = 10, error: float = 0.001, value: str = "value"
 ) -> DataFrame:
     """Approximately the k most frequent words, in one pass with bounded memory.
 
-    Each task builds a Misra-Gries summary with ``ceil(1/error)*2`` counters;
-    the summaries are merged by adding counts. The merged count of a word
-    undercounts its true count by at most ``error/2 * N`` (N = all words), so
-    every estimate is within ``error * N`` and the top k by estimate contain
-    every word more than ``2 * error * N`` above the k-th true count. Memory
-    per task is bounded by the counters plus one Arrow batch.
+    Each task keeps a frequent-items sketch, and the sketches are merged. With N
+    words in all, every estimate is within ``error * N`` of the exact count, and
+    every word more than ``2 * error * N`` above the k-th count is found.
     """
-    capacity = int(2 / error) + 1
+    tracked = max(k, ceil(4 / error))
     words = lines.select(F.explode(word_array(value)).alias("word"))
-    summaries = words.mapInPandas(
-        lambda it: _misra_gries(it, capacity), schema="word string, count bigint"
-    )
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.col("count").desc(), F.col("word")).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("word", "count")).orderBy(F.desc("count"), "word")
 
 
 # The same results as DuckDB SQL, over a view ``text_lines``.

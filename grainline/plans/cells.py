@@ -9,6 +9,7 @@ and a failed merge leaves the old version intact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +42,25 @@ def write_version(spark: SparkSession, cells: DataFrame, base: str, version: int
     return read_cells(spark, path)
 
 
+class CellLoad(NamedTuple):
+    cells: DataFrame
+    rejected: DataFrame
+
+
+def load_puts(
+    spark: SparkSession,
+    puts: DataFrame,
+    table_path: str,
+    families: Sequence[str] = cl.DECLARED_FAMILIES,
+) -> CellLoad:
+    """Append the cells of valid puts to the table at ``table_path`` and the rejected
+    puts, with the reason, to ``<table_path>-rejected``; returns both tables."""
+    rejected = f"{table_path.rstrip('/')}-rejected"
+    cl.rejected_puts(puts, families).write.mode("append").parquet(rejected)
+    cells = append_cells(spark, cl.load_cells(puts, families), table_path)
+    return CellLoad(cells, spark.read.parquet(rejected))
+
+
 def load_cells(
     spark: SparkSession,
     tables: str,
@@ -49,7 +69,7 @@ def load_cells(
 ) -> DataFrame:
     """Load all puts into the cell table; returns the table's cells."""
     path = table_path or scratch_path(spark, "cells")
-    return append_cells(spark, cl.load_cells(cell_puts(spark, tables), families), path)
+    return load_puts(spark, cell_puts(spark, tables), path, families).cells
 
 
 def rejected_puts(

@@ -14,14 +14,17 @@ from grainline.sources.files import ingest_files, read_csv, read_lines
 def load_folder(spark: SparkSession, source: str, dest: str) -> DataFrame:
     """Load every file under ``source`` into one table at ``dest`` (overwriting).
 
-    Returns one row per file: its path relative to ``source``, its length and
-    its content as UTF-8 text.
+    Returns one row per file: its path relative to ``source``, its length, its
+    content, and the content as text where it is valid UTF-8.
     """
     table = ingest_files(spark, source, dest)
     root = source.rstrip("/").split(":", 1)[-1].lstrip("/")
     relative = F.regexp_replace("path", f"^.*?{re.escape(root)}/", "")
     return table.select(
-        relative.alias("file"), F.col("length"), F.decode("content", "UTF-8").alias("text")
+        relative.alias("file"),
+        "length",
+        "content",
+        F.try_validate_utf8(F.col("content").cast("string")).alias("text"),
     )
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from grainline.operators import retail as rt
 from grainline.session import scratch_path
@@ -46,12 +47,17 @@ class CleaningRun(NamedTuple):
 def run_retail_cleaning(spark: SparkSession, lines: DataFrame, output: str) -> CleaningRun:
     """Write the cleaned lines as CSV (header, untrimmed) and the counts as JSON.
 
-    ``<output>/clean`` and ``<output>/counts`` must not exist. The returned
-    frames read the written files back.
+    ``<output>/clean`` and ``<output>/counts`` must not exist. Lines are counted
+    while they are written. The returned frames read the written files back.
     """
     clean_path, counts_path = f"{output}/clean", f"{output}/counts"
-    write_csv(rt.clean_transactions(lines), clean_path)
-    write_json(rt.cleaning_counts(lines), counts_path, files=1)
+    every, kept = Observation(), Observation()
+    clean = rt.clean_transactions(lines.observe(every, F.count(F.lit(1)).alias("n")))
+    write_csv(clean.observe(kept, F.count(F.lit(1)).alias("n")), clean_path)
+    counts = spark.range(1).select(
+        F.lit(every.get["n"]).alias("total_rows"), F.lit(kept.get["n"]).alias("clean_rows")
+    )
+    write_json(counts, counts_path, files=1)
     return CleaningRun(
         clean=read_csv(spark, clean_path, rt.RETAIL_SCHEMA),
         counts=spark.read.schema("total_rows bigint, clean_rows bigint").json(counts_path),

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grainline.operators import text as tx
-from grainline.sources.files import read_lines, read_parquet_table, write_key_values
+from grainline.sources.files import (
+    read_key_values,
+    read_lines,
+    read_parquet_table,
+    write_key_values,
+)
 
 
 def text_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,10 +45,10 @@ def approx_top_words(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
 
 def word_count_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Whole batch word count: read text files, count single-space tokens,
-    write ``word<TAB>count`` lines sorted by word; returns the counts.
+    write ``word<TAB>count`` lines sorted by word; returns the written counts.
 
     Lines are split at newlines only and carriage returns stay inside words,
     as the tokenizer keeps every character but the space."""
     counts = tx.word_count(read_lines(spark, source, keep_carriage_returns=True))
     write_key_values(counts, "word", "count", output)
-    return counts
+    return read_key_values(spark, output, "word", "count")

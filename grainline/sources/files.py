@@ -25,6 +25,11 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(table_path(folder, name))
 
 
+def without_carriage_return(name: str) -> Column:
+    """The text column ``name`` without a single carriage return at its very end."""
+    return F.regexp_replace(name, r"\r\z", "").alias(name)
+
+
 def read_lines(
     spark: SparkSession,
     path: str | list[str],
@@ -45,7 +50,7 @@ def read_lines(
     lines = reader.text(path)
     if keep_carriage_returns:
         return lines
-    return lines.select(F.regexp_replace("value", "\\r$", "").alias("value"))
+    return lines.select(without_carriage_return("value"))
 
 
 def read_tsv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
@@ -72,20 +77,23 @@ def read_csv(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | str | None = None,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """CSV with a header row.
 
     With a schema (preferred at scale) the file is read once; without one the
-    types are inferred in an extra pass. Quoted fields may hold separators and
-    quotes; whitespace is kept as written. Set ``multiline`` when quoted
-    fields may hold line breaks: each file is then read by one task instead
-    of being split.
+    types are inferred in an extra pass. Quoted fields may hold separators,
+    quotes and line breaks; whitespace is kept as written, and quoted empty text
+    differs from a missing value. One task reads each file; where no field
+    holds a line break, ``multiline=False`` lets large files be split.
     """
     reader = (
         spark.read.option("header", "true")
         .option("multiLine", str(multiline).lower())
+        .option("lineSep", "\n")
         .option("escape", '"')
+        # Text that no field holds: only an empty field without quotes is NULL.
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
@@ -125,10 +133,13 @@ def write_csv(
     files: int | None = None,
     mode: str = "errorifexists",
 ) -> None:
-    """CSV with a header row; values are written untrimmed and quoted when needed."""
+    """CSV with a header row; values are written untrimmed and quoted when needed.
+
+    Files stay small enough to be read by one task each (see :func:`read_csv`)."""
     (
         _ordered(df, order, files)
         .write.mode(mode)
+        .option("maxRecordsPerFile", 1_000_000)
         .option("header", "true")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
@@ -160,6 +171,18 @@ def write_key_values(
     lines.orderBy("__key").select("value").write.mode(mode).text(path)
 
 
+def read_key_values(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """Lines of :func:`write_key_values`: the text before the last tab, and a bigint."""
+    line = F.col("value")
+    number = F.substring_index(line, "\t", -1)
+    text = F.substring(line, F.lit(1), F.char_length(line) - F.char_length(number) - 1)
+    return (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(text.alias(key), number.cast("bigint").alias(value))
+    )
+
+
 def ingest_files(
     spark: SparkSession,
     source: str,

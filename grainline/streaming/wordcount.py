@@ -47,10 +47,29 @@ def arrival_word_count(
 
     Arrival time is a column stamped when the line was received (the broker
     timestamp on a Kafka source, or ``current_timestamp()`` added on
-    arrival), so results are reproducible. Lines arrive in arrival order, so
-    a zero-delay watermark never drops one and keeps state to open windows.
+    arrival), so results are reproducible.
     """
-    return windowed_word_count(lines, ts=arrival, size=size, delay="0 seconds", value=value)
+    return windowed_word_count(lines, ts=arrival, size=size, delay=None, value=value)
+
+
+def run_arrival_word_count(
+    spark: SparkSession,
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> DataFrame:
+    """Count a stream of lines by arrival time and return the counts so far.
+
+    Files and topic partitions may arrive with overlapping times, so each
+    micro-batch stores counts of its own and reading adds them up: no line is
+    dropped and no state is kept.
+    """
+    query = common.run(common.batch_log(lines, output, arrival_word_count), checkpoint, every)
+    if every is not None:
+        common.drain(query)
+    parts = spark.read.parquet(output)
+    return parts.groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
 
 
 def run_word_count(

@@ -13,7 +13,7 @@ def test_load_folder_gives_one_row_per_file(spark, tmp_path):
     (source / "sub" / "b.txt").write_text("Zoë 中\nline two\n", encoding="utf-8")
     (source / "empty.txt").write_text("", encoding="utf-8")
     dest = str(tmp_path / "table")
-    got = rows_of(load_folder(spark, str(source), dest))
+    got = rows_of(load_folder(spark, str(source), dest).drop("content"))
     assert got == sorted(
         [
             ("a.txt", 6, "alpha\n"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import statistics
 
 import pytest
 
@@ -76,3 +77,17 @@ def test_window_batches_in_buckets_keep_every_record(spark, sf001):
     assert sum(r.record_count for r in split) == sum(r.record_count for r in whole)
     assert all(r.record_count == len(r.records) for r in split)
     assert max(r.bucket for r in split) < 4
+
+
+def test_host_outliers_by_hand(spark, sf001):
+    stats = jobs.metric_minute_stats(spark, sf001).collect()
+    hours = {}
+    for r in stats:
+        hours.setdefault((r.name, r.host_ip, r.field, int(r.window_start.timestamp()) // 3600), []).append(r.avg_value)
+    expected = set()
+    for r in stats:
+        means = hours[r.name, r.host_ip, r.field, int(r.window_start.timestamp()) // 3600]
+        if len(set(means)) > 1 and abs(r.avg_value - statistics.mean(means)) > 1.5 * statistics.stdev(means):
+            expected.add((r.window_start, r.name, r.host_ip, r.field))
+    got = jobs.metric_host_outliers(spark, sf001, limit=1.5).collect()
+    assert expected and {(r.window_start, r.name, r.host_ip, r.field) for r in got} == expected

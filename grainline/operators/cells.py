@@ -93,6 +93,22 @@ def upsert_cells(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
+def cell_history(cells: DataFrame) -> DataFrame:
+    """Every version of every cell, by row key, qualifier and seq; ``current`` marks
+    the one that a merge keeps for its family.
+
+    One row per version, sorted over ranges of all three columns, so neither a row key
+    nor a cell with very many versions has to fit in one row or task.
+    """
+    cell = ["row_key", "family", "qualifier"]
+    newest = cells.groupBy(*cell).agg(F.max("seq").alias("newest"))
+    return (
+        cells.join(newest, cell)
+        .select("row_key", "qualifier", "seq", "family", "value", (F.col("seq") == F.col("newest")).alias("current"))
+        .orderBy("row_key", "qualifier", "seq")
+    )
+
+
 def scan_rows(cells: DataFrame) -> DataFrame:
     """One map of qualifier to value per row key; families are dropped.
 
@@ -137,6 +153,12 @@ SELECT seq, row_key, family, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+CELL_HISTORY_SQL = f"""
+SELECT row_key, qualifier, seq, family, value,
+  seq = max(seq) OVER (PARTITION BY row_key, family, qualifier) AS current
+FROM ({LOAD_CELLS_SQL})
+"""
+
 UPSERT_CELLS_SQL = f"""
 SELECT row_key, family, qualifier, arg_max(value, seq) AS value, max(seq) AS seq
 FROM ({LOAD_CELLS_SQL}) GROUP BY row_key, family, qualifier

@@ -88,3 +88,8 @@ def upsert_cells(spark: SparkSession, tables: str, base: str | None = None) -> D
 def scan_rows(spark: SparkSession, tables: str) -> DataFrame:
     merged = cl.upsert_cells(None, cl.load_cells(cell_puts(spark, tables)))
     return cl.scan_rows(merged)
+
+
+def cell_history(spark: SparkSession, tables: str) -> DataFrame:
+    """All versions of all cells, to see when and by which put a value changed."""
+    return cl.cell_history(cl.load_cells(cell_puts(spark, tables)))

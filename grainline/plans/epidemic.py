@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from grainline.operators import epidemic as ep
 from grainline.session import scratch_path
-from grainline.sources.files import read_lines, read_parquet_table, write_json, write_lines
+from grainline.sources.files import read_lines, read_parquet_table, read_tsv, write_json, write_lines
+
+RAW_SCHEMA = "report_date string, county string, state string, cases string, deaths string"
 
 
 def typed_reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,16 +88,28 @@ def case_reports_to_tsv(spark: SparkSession, tables: str, output: str | None = N
     return read_lines(spark, out, keep_carriage_returns=True)
 
 
+def epidemic_report(spark: SparkSession, tables: str, output: str | None = None, **options) -> DataFrame:
+    """The whole report from the stored table; ``options`` are those of :func:`write_report`."""
+    return write_report(spark, typed_reports(spark, tables), output, **options)
+
+
+def epidemic_report_from_text(
+    spark: SparkSession, path: str, output: str | None = None, **options
+) -> DataFrame:
+    """The whole report from headerless tab-separated text files at ``path``."""
+    raw = read_tsv(spark, path, RAW_SCHEMA)
+    return write_report(spark, ep.parse_case_reports(raw), output, **options)
+
 
-def epidemic_report(
+def write_report(
     spark: SparkSession,
-    tables: str,
+    reports: DataFrame,
     output: str | None = None,
     day: str = ep.DEFAULT_DAY,
     k: int = 10,
     label: str = ep.NATIONAL_LABEL,
 ) -> DataFrame:
-    """Whole batch report: type the raw reports and write eight JSON folders.
+    """Write the eight results of typed reports as JSON folders.
 
     ``<output>/result1`` .. ``result8`` each hold one ordered JSON file (the
     results are one row per date or state, so one file is small). Writing
@@ -107,7 +121,7 @@ def epidemic_report(
     number, read back from the folders.
     """
     out = output or scratch_path(spark, "epidemic-report")
-    by_state = ep.state_day_totals(typed_reports(spark, tables)).checkpoint(eager=True)
+    by_state = ep.state_day_totals(reports).checkpoint(eager=True)
     totals = ep.daily_totals_from_states(by_state)
     snapshot = ep.snapshot_from_states(by_state, day)
 

@@ -1,8 +1,8 @@
 """Keyed state across micro-batches: means of every n consecutive values per
 key, and running folds (sum, minimum, arg-minimum, integer mean) per key.
 
-For the group means each key keeps ``(count, total)`` of its unfinished group
-in the state store; for the running folds it keeps the fold's current value.
+The group means carry the values of unfinished groups from one micro-batch to the
+next; the running folds keep the fold's current value in the state store.
 Within a micro-batch a key's rows are sorted by the order column before they
 are folded, so the result does not depend on where batches are cut as long as
 each key's records arrive in order across batches (the usual guarantee of a
@@ -16,56 +16,42 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from grainline.operators import keyed as kd
 from grainline.streaming import common
 
-STATE_SCHEMA = StructType(
-    [StructField("count", LongType()), StructField("total", LongType())]
-)
+MEANS = "key bigint, seq bigint, average bigint"
 
 
-def _truncated_mean(total: int, n: int) -> int:
-    """total / n truncated toward zero (not floored)."""
-    q = abs(total) // n
-    return q if total >= 0 else -q
+def group_means(values: DataFrame, path: str, n: int = 2) -> DataStreamWriter:
+    """Sink for the truncated mean of every ``n`` consecutive values per key: rows
+    (key, seq of the group's last row, average) go to ``<path>/batch=<id>``.
 
+    A micro-batch is cut into blocks of ``seq``, so a key holding most rows is spread
+    over many tasks. The values of unfinished groups, fewer than ``n`` per key, go to
+    ``<path>-open/<id>`` and join the next micro-batch.
+    """
 
-def _fold_key(n: int, key_name: str, order: str, value: str):
-    def fold(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        count, total = state.get if state.exists else (0, 0)
-        out_seq: list[int] = []
-        out_avg: list[int] = []
-        for seq, v in zip(rows[order].to_numpy(), rows[value].to_numpy(), strict=True):
-            count, total = count + 1, total + int(v)
-            if count == n:
-                out_seq.append(int(seq))
-                out_avg.append(_truncated_mean(total, n))
-                count, total = 0, 0
-        state.update((count, total))
-        yield pd.DataFrame(
-            {key_name: [key[0]] * len(out_seq), order: out_seq, "average": out_avg}
-        )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("key", "seq", "value")
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{path}-open/{batch_id - 1}"))
+        rows = rows.persist()
+        try:
+            kd.count_window_average(rows, n=n).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            means = spark.read.schema(MEANS).parquet(f"{path}/batch={batch_id}")
+            done = means.groupBy("key").agg(F.max("seq").alias("done"))
+            unfinished = rows.join(done, "key", "left").where("done is null or seq > done")
+            unfinished.select(*rows.columns).write.mode("overwrite").parquet(f"{path}-open/{batch_id}")
+        finally:
+            rows.unpersist()
 
-    return fold
-
-
-def count_window_average_stream(
-    values: DataFrame, key: str = "key", order: str = "seq", value: str = "value", n: int = 2
-) -> DataFrame:
-    """Streaming form: per key, emit (key, seq of the group's last row,
-    truncated mean) for every complete group of ``n`` consecutive values."""
-    return values.groupBy(key).applyInPandasWithState(
-        _fold_key(n, key, order, value),
-        outputStructType=f"{key} bigint, {order} bigint, average bigint",
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    return values.writeStream.foreachBatch(write_batch)
 
 
 FOLD_STATE = StructType(
@@ -174,16 +160,11 @@ def run_count_window_average(
     n: int = 2,
     every: str | None = None,
 ) -> DataFrame:
-    """Run the stateful stream into an append-only Parquet sink; returns the sink.
+    """Write the means of every ``n`` values to ``output`` and return all so far.
 
     Run again on the same checkpoint to resume after the last committed batch.
     """
-    common.use_rocksdb_state(spark)
-    query = common.run(
-        common.append_parquet(count_window_average_stream(values, n=n), output),
-        checkpoint,
-        every,
-    )
+    query = common.run(group_means(values, output, n), checkpoint, every)
     if every is not None:
         common.drain(query)
-    return spark.read.parquet(output)
+    return spark.read.schema(MEANS).parquet(output).select("key", "seq", "average")

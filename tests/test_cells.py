@@ -93,3 +93,9 @@ def test_scan_rows_equals_brute_force(spark, odd_dir):
         expected.setdefault(row_key, {})[qualifier] = value  # family sorting last wins
     got = {r.row_key: r.cells for r in jobs.scan_rows(spark, odd_dir).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_cell_history_matches_duckdb_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert rows_of(jobs.cell_history(spark, tables)) == duck_rows(cl.CELL_HISTORY_SQL, tables)

@@ -165,3 +165,10 @@ def test_tsv_lines_read_back_as_the_same_typed_reports(spark, odd_dir, tmp_path)
         for r in jobs.parse_case_reports(spark, odd_dir).collect()
     ]
     assert rows_of(back) == sorted(expected, key=repr)
+
+
+def test_report_from_text_equals_report_from_table(spark, sf001, tmp_path):
+    text = str(tmp_path / "tsv")
+    jobs.case_reports_to_tsv(spark, sf001, text)
+    got = jobs.epidemic_report_from_text(spark, text, str(tmp_path / "report"))
+    assert rows_of(got) == rows_of(jobs.epidemic_report(spark, sf001))

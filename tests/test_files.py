@@ -31,3 +31,14 @@ def test_text_lines_keep_inner_carriage_returns(spark, tmp_path):
     path.write_bytes("a\r\nb\rc\n\n   \nlast".encode())
     got = [r.value for r in read_text_lines(spark, str(path)).collect()]
     assert got == ["a", "b\rc", "", "   ", "last"]
+
+
+def test_landed_lines_reads_each_file_once(spark, tmp_path):
+    from grainline.plans.streams import landed_lines
+
+    places = [str(tmp_path / name) for name in ("in", "out", "ck")]
+    (tmp_path / "in" / "below").mkdir(parents=True)
+    (tmp_path / "in" / "a.txt").write_bytes(b"one\r\n\ntwo")
+    assert sorted(r.value for r in landed_lines(spark, *places).collect()) == ["", "one", "two"]
+    (tmp_path / "in" / "below" / "b.txt").write_bytes("drei é\n".encode())
+    assert sorted(r.value for r in landed_lines(spark, *places).collect()) == ["", "drei é", "one", "two"]

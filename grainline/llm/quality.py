@@ -156,7 +156,8 @@ def good_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     Missing and empty texts go; repeated rows are judged alike; an empty table stays empty.
     """
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    featured = held.withColumn("features", text_features(F.col("doc.text")))
+    # Written once: both the fit and the verdict read the counts of every text.
+    featured = materialized(held.withColumn("features", text_features(F.col("doc.text"))), "text-features")
     return with_quality(featured, "features", threshold).where("kept").select("doc.*")
 
 

@@ -8,6 +8,9 @@ leader, chosen at random per table; small groups are so compared all with all, a
 a group of any size costs a fixed number of comparisons per document. A second pass
 compares them with the documents that proved most central. Links are confirmed on the
 full shingle sets, and connected documents form a group.
+
+An exact join then finds every link that is left between two groups: shingles are put in
+one order, rare ones first, and two sets similar enough must share one near their start.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ MIN_HASHES = 2 * BANDS * ROWS
 #: Min-hashes of 24 that must agree before two documents are worth comparing in full;
 #: documents with a similarity of 0.85 stay below it once in about 3,000 cases.
 LIKELY = 14
+#: Texts in which common shingles are counted, and how many of those are put last.
+SAMPLE, COMMON = 10_000, 2**18
 FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -89,6 +94,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, words, bounds in hashed_texts(batch["text"], lower=True):
+            yield pa.RecordBatch.from_pydict({"shingle": pa.array(shingle_sets(words, bounds)[0].view(np.int64))})
+
+
+def _prefixes(percent: int, common):
+    """The first shingles of each set, rare ones first: one of them is in every similar set."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ranks = common.value
+        for batch in batches:
+            for first, words, bounds in hashed_texts(batch["text"], lower=True):
+                shingles, begin = shingle_sets(words, bounds)
+                sizes = np.diff(begin)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                order = np.lexsort((shingles, np.where(known[at] == shingles, ranks[at], 0), owner))
+                left = sizes[owner] - (np.arange(len(owner)) - begin[:-1][owner])
+                early = 100 * left >= percent * sizes[owner]
+                ends = np.r_[0, np.cumsum(np.bincount(owner[early], minlength=len(sizes)))].astype(np.int32)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "id": batch["id"].slice(first, len(sizes)),
+                        "prefix": pa.ListArray.from_arrays(ends, pa.array(shingles[order][early].view(np.int64))),
+                    }
+                )
+
+    return rows
+
+
 @F.pandas_udf(T.IntegerType())
 def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
     left = np.frombuffer(b"".join(a), np.uint16).reshape(-1, MIN_HASHES)
@@ -138,6 +174,42 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
 
 
+def _common_shingles(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of about SAMPLE texts hold, sorted, and how many of those do."""
+    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(n // SAMPLE + 1)) == 0).select("text")
+    counts = some.mapInArrow(_shingles, "shingle long").groupBy("shingle").count().where("count > 1")
+    found = counts.orderBy(F.desc("count")).limit(COMMON).toArrow()
+    shingles = np.r_[found["shingle"].to_numpy().view(np.uint64), np.uint64(0)]
+    order = np.argsort(shingles)
+    return shingles[order], np.r_[found["count"].to_numpy(), 0][order]
+
+
+def _pairs_between(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different groups that may be similar enough; none that is gets lost.
+
+    ``groups`` has a row (id, n_shingles, component_id) for every set to compare.
+    """
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, groups.count()))
+    prefixes = texts.mapInArrow(_prefixes(percent, common), "id long, prefix array<long>")
+    placed = materialized(prefixes.join(groups, "id").dropDuplicates(["id"]), "prefixes").select(
+        "id", "component_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle")
+    )
+    placed = placed.withColumn("left", F.col("n_shingles") - F.col("place")).drop("place")
+    between = placed.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    shared = materialized(between.where("low <> high").select("shingle"), "shared-shingles")
+    held = with_possible(placed, F.col("shingle"), *bloom_blocks(shared, "shingle")).where("possible").drop("possible")
+    held = materialized(held.join(shared, "shingle"), "shared-places")
+    # From their first common shingle on, both sets must be large enough for the overlap needed.
+    enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id"))
+    return (
+        held.alias("x")
+        .join(held.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart & enough)
+        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+        .distinct()
+    )
+
+
 def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a similarity of at least ``percent`` %.
 
@@ -179,23 +251,27 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select("a", "b", "agreeing"),
         "likely-pairs",
     )
-    ids = materialized(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
-    # Most texts have no likely partner; a small filter keeps them out of the shuffle.
-    texts = with_possible(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), F.col("id"), *bloom_blocks(ids, "id"))
-    sets = materialized(
-        texts.where("possible").select("id", "text").join(ids, "id").dropDuplicates(["id"])
-        .mapInArrow(_sets, "id long, shingles binary"),
-        "shingle-sets",
-    )
-
-    def confirmed(some: DataFrame) -> DataFrame:
+    all_texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        ids = materialized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
+        # Most texts have no likely partner; a small filter keeps them out of the shuffle.
+        texts = with_possible(all_texts, F.col("id"), *bloom_blocks(ids, "id"))
+        return materialized(
+            texts.where("possible").select("id", "text").join(ids, "id").dropDuplicates(["id"])
+            .mapInArrow(_sets, "id long, shingles binary"),
+            "shingle-sets",
+        )
+
+    def confirmed(some: DataFrame, sets: DataFrame) -> DataFrame:
         common = _common("shingles_a", "shingles_b")
         sizes = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 8
         both = _with_both(some, sets, "shingles").select("a", "b", common.alias("common"), sizes.alias("sizes"))
         return materialized(both.select("a", "b", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"),
                                         (100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).alias("linked")), "compared")
 
-    first = confirmed(likely.select("a", "b"))
+    sets = sets_of(likely)
+    first = confirmed(likely.select("a", "b"), sets)
     ways = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity", "linked"))
     central = ways.groupBy("b").agg(F.avg("similarity").alias("score"))
     best = ways.join(central, "b").groupBy("a").agg(F.max(F.struct("score", F.col("b").alias("id"))).alias("best"))
@@ -206,8 +282,13 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    links = first.unionByName(confirmed(again)).where("linked").select("a", "b")
-    found = classes.join(components(links), "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))
+    near = components(first.unionByName(confirmed(again, sets)).where("linked").select("a", "b"))
+    groups = classes.join(near, "id", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    rest = materialized(_pairs_between(all_texts, materialized(groups, "first-groups"), percent), "pairs-between")
+    more = confirmed(rest, sets_of(rest)).where("linked").select("a", "b")
+    if not more.isEmpty():
+        near = components(near.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more))
+    found = classes.join(near, "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))
     return (
         rows.select("doc_id", *equal)
         .join(materialized(found, "groups"), equal, "left")

@@ -1,11 +1,9 @@
 """Finding benchmark items that leaked into documents, with small edits.
 
-Items and documents are compared as word sequences. A random walk (the CGK embedding)
-turns a window of words into a longer sequence such that few edits change few of its
-places; keys made of a few sampled places then agree for similar windows in at least one
-of several tables. Windows have about the size of the items and start where a document
-holds three words in a row that some item holds too. Windows with a common key are
-verified by the exact edit distance between the whole item and the text around it.
+Items and documents are compared as word sequences. An item in which at most k words may
+change is cut into k + 1 segments, so that any leaked form of it holds one of them
+unchanged. Places where a document holds a segment of an item are verified by the exact
+edit distance between the whole item and the text around it.
 """
 
 from __future__ import annotations
@@ -23,20 +21,14 @@ from grainline.llm.hashing import hashed_texts, mixed, window_hashes
 from grainline.llm.words import short_batches, table
 from grainline.session import materialized
 
-#: Window sizes; an item uses the largest that fits. Shorter items than the first are compared whole.
-SIZES = (8, 16, 32)
-START = 3
-WALKS, TABLES, PLACES = 3, 4, 4
+#: Words of the shortest item looked for, and of a segment that are compared at first.
+SHORTEST, COMPARED = 3, 8
 #: Bits of a filter sent to every task, whatever the number of items.
 FILTER_BITS = 2**24
-#: Windows worked on together, which bounds a task's memory for texts of any length.
+#: Places worked on together, which bounds a task's memory for texts of any length.
 PORTION = 10_000
 #: Share of an item's words that edits may change.
 EDITS = 0.2
-_random = np.random.Generator(np.random.PCG64(3))
-STEPS = _random.integers(1, 2**63, (WALKS, 2 * max(SIZES)), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-#: Sampled places for each size, walk and table, as shares of the walk's length.
-SAMPLED = _random.random((WALKS, TABLES, PLACES))
 
 
 def plain_text(text: Column) -> Column:
@@ -44,44 +36,34 @@ def plain_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]+", "")
 
 
-def embedded_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """One key per table for the windows that begin at ``starts``, in texts that finish at ``ends``."""
-    steps, keys = 2 * size, np.zeros((len(starts), WALKS * TABLES), np.uint64)
-    limit = np.minimum(starts + size, ends)
-    for walk in range(WALKS):
-        at, seen = starts.copy(), np.zeros((steps, len(starts)), np.uint64)
-        for j in range(steps):
-            # Past its end a window goes on as zeros.
-            seen[j] = np.where(at < limit, words[np.minimum(at, len(words) - 1)], np.uint64(0))
-            at += ((seen[j] * STEPS[walk, j]) >> np.uint64(63)).astype(np.int64)
-        for t in range(TABLES):
-            key = np.full(len(starts), 1000 * size + walk * TABLES + t, np.uint64)
-            for share in SAMPLED[walk, t]:
-                # The first places only repeat the three words every candidate shares.
-                key = mixed(key + seen[2 * START + int(share * (steps - 2 * START))])
-            keys[:, walk * TABLES + t] = key
-    return keys
-
-
-def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, words, bounds in hashed_texts(batch["text"]):
-            for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-                n = end - begin
-                if n < START:
-                    continue
-                size = max([s for s in SIZES if s <= n], default=SIZES[0])
-                starts = np.arange(begin, max(begin, end - size) + 1)
-                keys = embedded_keys(words, starts, np.full(len(starts), end), size)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "item_id": pa.array([batch["item_id"][first + i].as_py()] * len(starts), pa.int64()),
-                        "offset": pa.array((starts - begin).astype(np.int32)),
-                        "start": pa.array(window_hashes(words, START)[starts].view(np.int64)),
-                        "keys": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
-                        "words": pa.array([words[begin:end].tobytes()] * len(starts), pa.binary()),
-                    }
-                )
+def segment_keys(words: np.ndarray, n: int) -> np.ndarray:
+    """A key for every run of ``n`` words; runs of different length have different keys."""
+    return mixed(window_hashes(words, n) + np.uint64(n))
+
+
+def _item_segments(edits: float):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, words, bounds in hashed_texts(batch["text"]):
+                for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+                    n = int(end - begin)
+                    if n < SHORTEST:
+                        continue
+                    parts = min(int(edits * n) + 1, n)
+                    cuts = np.arange(parts + 1) * n // parts
+                    lengths = np.minimum(np.diff(cuts), COMPARED)
+                    keys = [segment_keys(words[begin + at : begin + at + size], size)[0] for at, size in zip(cuts, lengths)]
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "item_id": pa.array([batch["item_id"][first + i].as_py()] * parts, pa.int64()),
+                            "offset": pa.array(cuts[:-1].astype(np.int32)),
+                            "length": pa.array(lengths.astype(np.int32)),
+                            "key": pa.array(np.array(keys, np.uint64).view(np.int64)),
+                            "words": pa.array([words[begin:end].tobytes()] * parts, pa.binary()),
+                        }
+                    )
+
+    return rows
 
 
 def _filter(rows: DataFrame, column: str) -> np.ndarray:
@@ -95,32 +77,37 @@ def _filter(rows: DataFrame, column: str) -> np.ndarray:
     return np.unpackbits(found.view(np.uint8), bitorder="little").view(bool)
 
 
-def _candidates(starts_filter, keys_filter, longest: int):
-    def known(hashes: np.ndarray, shared) -> np.ndarray:
-        # The filter size is a power of two, so the low bits are the remainder.
-        return shared.value[(hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
+def _candidates(keys_filter, lengths: list[int], longest: int):
+    def held(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where texts may hold a segment, in order, and its key."""
+        starts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for n in lengths:
+            keys = segment_keys(words, n)
+            # The filter size is a power of two, so the low bits are the remainder.
+            at = np.flatnonzero(keys_filter.value[(keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)])
+            at = at[at + n <= bounds[np.searchsorted(bounds, at, side="right")]]
+            starts.append(at)
+            found.append(keys[at])
+        order = np.argsort(np.concatenate(starts), kind="stable")
+        return np.concatenate(starts)[order], np.concatenate(found)[order]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in hashed_texts(batch["text"]):
-                starts = np.flatnonzero(known(window_hashes(words, START), starts_filter))
-                owner = np.searchsorted(bounds, starts, side="right") - 1
-                inside = starts + START <= bounds[owner + 1]
-                starts, owner = starts[inside], owner[inside]
-                for begin in range(0, len(starts), PORTION):
-                    at, text = starts[begin : begin + PORTION], owner[begin : begin + PORTION]
-                    keys = np.hstack([embedded_keys(words, at, bounds[text + 1], size) for size in SIZES])
-                    hits = known(keys, keys_filter)
-                    some = hits.any(axis=1)
-                    at, text, keys, hits = at[some], text[some], keys[some], hits[some]
-                    ends = np.r_[0, np.cumsum(hits.sum(axis=1))].astype(np.int32)
+                starts, keys = held(words, bounds)
+                places, begins = np.unique(starts, return_index=True)
+                begins = np.r_[begins, len(starts)]
+                for begin in range(0, len(places), PORTION):
+                    at = places[begin : begin + PORTION]
+                    ends = begins[begin : begin + len(at) + 1]
+                    text = np.searchsorted(bounds, at, side="right") - 1
                     low = np.maximum(at - longest, bounds[text])
                     high = np.minimum(at + longest, bounds[text + 1])
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": batch["doc_id"].take(pa.array(first + text)),
                             "text_key": batch["text_key"].take(pa.array(first + text)),
-                            "keys": pa.ListArray.from_arrays(ends, pa.array(keys[hits].view(np.int64))),
+                            "keys": pa.ListArray.from_arrays((ends - ends[0]).astype(np.int32), pa.array(keys[ends[0] : ends[-1]].view(np.int64))),
                             "at": pa.array((at - bounds[text]).astype(np.int32)),
                             "around": pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary()),
                         }
@@ -139,10 +126,18 @@ def least_edits(item: np.ndarray, text: np.ndarray) -> int:
     return int(costs.min())
 
 
-@F.pandas_udf(T.IntegerType())
-def _edits(items: pd.Series, texts: pd.Series) -> pd.Series:
-    pairs = zip(items, texts)
-    return pd.Series([least_edits(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs], dtype="int32")
+def _leak_edits(edits: float):
+    @F.pandas_udf(T.IntegerType())
+    def count(items: pd.Series, texts: pd.Series) -> pd.Series:
+        def one(item: np.ndarray, text: np.ndarray) -> int:
+            # Every word that the text lacks costs an edit, which settles most places.
+            missing = int((~np.isin(item, text)).sum())
+            return missing if missing > edits * len(item) else least_edits(item, text)
+
+        pairs = zip(items, texts)
+        return pd.Series([one(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs], dtype="int32")
+
+    return count
 
 
 def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> DataFrame:
@@ -155,21 +150,22 @@ def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> Dat
     short_batches(docs.sparkSession)
     index = materialized(
         items.select(F.col("item_id").cast("long").alias("item_id"), plain_text(F.col("text")).alias("text")).mapInArrow(
-            _item_windows, "item_id long, offset int, start long, keys array<long>, words binary"
+            _item_segments(edits), "item_id long, offset int, length int, key long, words binary"
         ),
-        "item-windows",
+        "item-segments",
     )
     item = F.xxhash64("words").alias("item_key")
-    keyed = index.select("item_id", item, "offset", F.explode("keys").alias("key"))
+    keyed = index.select("item_id", item, "offset", "key")
+    lengths = sorted(r.length for r in index.select("length").distinct().collect())  # At most COMPARED rows.
     longest = index.agg(F.max(F.octet_length("words"))).first()[0] or 0
-    share = docs.sparkSession.sparkContext.broadcast
-    find = _candidates(share(_filter(index, "start")), share(_filter(keyed, "key")), int(longest // 8 * (1 + edits)) + 1)
+    known = docs.sparkSession.sparkContext.broadcast(_filter(keyed, "key"))
+    find = _candidates(known, lengths, int(longest // 8 * (1 + edits)) + 1)
     found = materialized(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), plain_text(F.col("text")).alias("text"))
         .mapInArrow(find, "doc_id long, text_key int, keys array<long>, at int, around binary"),
         "candidates",
     )
-    # One comparison for all windows that place an item at the same point of a text. Texts
+    # One comparison for all segments that place an item at the same point of a text. Texts
     # join only the places that are left.
     places = (
         found.select("doc_id", "text_key", "at", F.explode("keys").alias("key"))
@@ -182,7 +178,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> Dat
     return (
         places.join(index.select(item, "words").dropDuplicates(["item_key"]), "item_key")
         .join(texts, here)
-        .withColumn("n_edits", _edits("words", "around"))
+        .withColumn("n_edits", _leak_edits(edits)("words", "around"))
         .where(F.col("n_edits") <= edits * F.octet_length("words") / 8)
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.min("n_edits").alias("n_edits"))

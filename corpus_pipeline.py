@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grainline.llm.decontamination import clean_documents
-from grainline.llm.mixing import mixed
+from grainline.llm.mixing import mixed_texts
 from grainline.llm.near_duplicates import first_of_each_group
 from grainline.llm.pii import redacted
 from grainline.llm.quality import good_documents
@@ -41,8 +41,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Decide how many words of each document the mixture takes."""
-    return mixed(docs)
+    """Take each source as often as its weight asks: repeat, cut or leave out documents."""
+    return mixed_texts(docs)
 
 
 STAGES = [

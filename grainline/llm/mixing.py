@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grainline.llm.words import table, word_count
+from grainline.llm.words import WORD, table, word_count
 from grainline.session import materialized
 
 #: Key ranges per source; each holds about this fraction of the source's documents.
@@ -150,6 +150,26 @@ def mixed(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     return with_taken(sized, source_cuts(facts, **shares)).drop("key")
 
 
+def mixed_texts(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
+    """The texts of the mixture, with the columns they came with.
+
+    A document has a row for each time it is taken, the last of them cut after the words
+    still needed; documents that the mixture leaves out have none. The options are those
+    of ``mixed``.
+    """
+    names = docs.columns
+    held = docs.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc"))
+    size, rest = F.col("size"), F.col("taken") % F.col("size")
+    whole = F.array_repeat(size, F.floor(F.col("taken") / size).cast("int"))
+    parts = F.when(rest > 0, F.concat(whole, F.array(rest))).otherwise(whole)
+    copies = mixed(held, seed, **shares).where("taken > 0").withColumn("words", F.explode(parts))
+    # Each piece is a word and the white space before it.
+    pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    start = F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), "")
+    text = F.when(F.col("words") < size, start).otherwise(F.col("text"))
+    return copies.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in names])
+
+
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document a 5:2:1 mixture of the sources takes."""
     docs = table(spark, tables, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))

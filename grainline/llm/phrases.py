@@ -30,11 +30,12 @@ LONGEST = 4
 #: Characters that end a piece besides the full stop, which stands for all of them.
 ENDS = ",;:!?\n\x0b\x0c\r"
 #: N-grams that a task collects for one transducer.
-SHARD = 1_000_000
-#: N-grams that a range of prefixes receives, about. Words with more than a quarter of it are spread.
-RANGE = 2_000_000
+SHARD = 300_000
+#: N-grams that a range of prefixes receives, about. Words with more than a quarter of it are spread
+#: over many ranges, but at most SPREAD words.
+RANGE, SPREAD = 500_000, 1_000_000
 #: Part look-ups answered together.
-REQUESTS = 500_000
+REQUESTS = 250_000
 TRANSDUCER = "range long, depths binary, labels binary, counts binary"
 
 
@@ -58,14 +59,24 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[new], np.add.reduceat(counts[order], new)
 
 
-def transducer(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Add sorted phrases one after the other; each adds the arcs behind what it shares with the last."""
+def transducers(keys: np.ndarray, counts: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+    """One transducer per range of sorted phrases, ``own`` being the range of each. Phrases are added
+    one after the other; each adds the arcs behind what it shares with the last."""
     place, length = np.arange(keys.shape[1]), (keys != 0).sum(axis=1)
-    shared = np.r_[0, (keys[1:] != keys[:-1]).argmax(axis=1)]
+    new = np.r_[True, own[1:] != own[:-1]][: len(keys)]
+    shared = np.zeros(len(keys), np.int64)
+    shared[1:] = (keys[1:] != keys[:-1]).argmax(axis=1)
+    shared[new] = 0
     arcs = (place >= shared[:, None]) & (place < length[:, None])
     weights = np.where(place == length[:, None] - 1, counts[:, None], 0)
     depths = np.broadcast_to(place.astype(np.int8), keys.shape)
-    return depths[arcs].tobytes(), keys[arcs].tobytes(), weights[arcs].astype(np.int64).tobytes()
+    first = np.flatnonzero(new)
+    ends = np.r_[0, np.cumsum(length - shared)][np.r_[first, len(keys)]]
+    columns = [
+        pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * v.itemsize).astype(np.int32)), pa.py_buffer(v[arcs])])
+        for v in (depths, keys, weights.astype(np.int64))
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(own[first], pa.int64()), *columns], ["range", "depths", "labels", "counts"])
 
 
 def _arcs(row: tuple[bytes, bytes, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -122,10 +133,7 @@ def _cut(keys: np.ndarray, counts: np.ndarray, ranges: Ranges) -> pa.RecordBatch
     keys, counts = summed(keys, counts)
     own = ranges(keys)
     order = np.argsort(own, kind="stable")
-    names, first = np.unique(own[order], return_index=True)
-    rows = [transducer(keys[part], counts[part]) for part in np.split(order, first[1:])] if len(keys) else []
-    columns = [pa.array([r[i] for r in rows], pa.binary()) for i in range(3)]
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), *columns], ["range", "depths", "labels", "counts"])
+    return transducers(keys[order], counts[order], own[order])
 
 
 def _labels(words: np.ndarray, lang: np.ndarray) -> np.ndarray:
@@ -171,26 +179,34 @@ def _counted(lengths: range, ranges: Ranges, words, pairs=None):
     return rows
 
 
+def joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of all parts with the sums of their counts."""
+    return summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
+
+
 def _united(least: int):
     """The union of all transducers of a range, without phrases that occur less often than ``least``."""
 
-    def joined(parts: list) -> tuple[np.ndarray, np.ndarray]:
-        return summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
-
     def whole(now: int, parts: list) -> pa.RecordBatch:
         keys, counts = joined(parts)
-        row = transducer(keys[counts >= least], counts[counts >= least]) if (counts >= least).any() else (b"", b"", b"")
-        return pa.RecordBatch.from_arrays([pa.array([now]), *[pa.array([v], pa.binary()) for v in row]], ["range", "depths", "labels", "counts"])
+        often = counts >= least
+        return transducers(keys[often], counts[often], np.full(often.sum(), now))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, parts, size = None, [], 0
         for batch in batches:
-            for name, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                if parts and name != now:
+            names = batch["range"].to_numpy()
+            cuts = np.r_[0, np.flatnonzero(names[1:] != names[:-1]) + 1, len(names)]
+            for begin, end in zip(cuts[:-1], cuts[1:]):
+                if begin == end:
+                    continue
+                if parts and names[begin] != now:
                     yield whole(now, parts)
                     parts, size = [], 0
-                now = name
-                parts.append(phrases_of(row))
+                now = int(names[begin])
+                # The arcs of several transducers, one after the other, are walked like those of one.
+                held = batch.slice(begin, end - begin)
+                parts.append(phrases_of(tuple(b"".join(held[c].to_pylist()) for c in ("depths", "labels", "counts"))))
                 size += len(parts[-1][0])
                 if size > 2 * len(parts[0][0]) + SHARD:
                     parts = [joined(parts)]
@@ -201,10 +217,10 @@ def _united(least: int):
     return rows
 
 
-def united(transducers: DataFrame, least: int, name: str) -> DataFrame:
+def united(shards: DataFrame, least: int, name: str) -> DataFrame:
     """One transducer per range, with the summed weights of all."""
-    sent = transducers.repartition("range").sortWithinPartitions("range")
-    return materialized(sent.mapInArrow(_united(least), TRANSDUCER).where("length(labels) > 0"), name)
+    sent = shards.repartition("range").sortWithinPartitions("range")
+    return materialized(sent.mapInArrow(_united(least), TRANSDUCER), name)
 
 
 def _filter_of(keys: DataFrame, hashes, max_blocks: int):
@@ -262,27 +278,27 @@ def _parts(ranges: Ranges):
     return rows
 
 
-def _compose(requests: pa.Table, transducers: pa.Table) -> pa.Table:
+def _compose(requests: pa.Table, counted: pa.Table) -> pa.Table:
     """Counts of the requested parts."""
     parts = requests["part"].combine_chunks()
     size = parts.value_lengths().to_numpy()
     keys = np.zeros((len(parts), LONGEST), np.uint64)
     keys[np.arange(LONGEST) < size[:, None]] = parts.flatten().to_numpy().view(np.uint64)
     counts = np.zeros(len(parts), np.int64)
-    for row in zip(*(transducers[c].to_pylist() for c in ("depths", "labels", "counts"))):
+    for row in zip(*(counted[c].to_pylist() for c in ("depths", "labels", "counts"))):
         counts += looked_up(row, keys)
     return requests.select(["phrase", "a", "side"]).append_column("n", pa.array(counts))
 
 
-def part_counts(transducers: DataFrame, ranges: Ranges) -> DataFrame:
+def part_counts(counted: DataFrame, ranges: Ranges) -> DataFrame:
     """All phrases of two words and more with the counts of their parts at every cut:
     rows (phrase, a, cuts), cuts being an array of struct(cut, l, r)."""
-    requests = materialized(transducers.mapInArrow(_parts(ranges), "range long, part array<long>, phrase array<long>, a long, side int"), "phrase-parts")
+    requests = materialized(counted.mapInArrow(_parts(ranges), "range long, part array<long>, phrase array<long>, a long, side int"), "phrase-parts")
     # A part that very many phrases share would fill one task: such ranges are looked up in several.
     shares = materialized(requests.groupBy("range").agg(F.ceil(F.count("*") / REQUESTS).alias("shares")), "part-shares")
     asked = requests.join(shares, "range").withColumn("share", F.pmod(F.xxhash64("phrase"), "shares"))
     copies = shares.select("range", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
-    held = transducers.join(copies, "range")
+    held = counted.join(copies, "range")
     by = ["range", "share"]
     counts = asked.groupBy(*by).cogroup(held.groupBy(*by)).applyInArrow(_compose, "phrase array<long>, a long, side int, n long")
     n = [F.max(F.when(F.col("side") == i, F.col("n"))).alias(f"n{i}") for i in range(2, 2 * LONGEST)]
@@ -319,9 +335,9 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 30, percent:
     frequent = materialized(
         words.where(F.col("n") >= min_count).mapInArrow(_labelled, "lang string, lang_key long, word string, n long, label long"), "frequent-words"
     )
-    # At most one word in RANGE / 4 of the text is here.
-    spread = frequent.where(F.col("n") > RANGE // 4).select("label").toArrow()["label"].to_numpy().view(np.uint64)
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first().n
+    busy = frequent.where(F.col("n") > max(RANGE // 4, total // SPREAD))
+    spread = busy.select("label").toArrow()["label"].to_numpy().view(np.uint64)
     ranges = Ranges(total // RANGE + 1, spread)
 
     def counted(lengths: range, *known) -> DataFrame:

@@ -90,7 +90,8 @@ def test_transducers_keep_and_find_weights():
     keys = r.integers(1, 6, (500, 4)).astype(np.uint64)
     keys[np.arange(4) >= r.integers(1, 5, 500)[:, None]] = 0
     plain = Counter(map(tuple, keys.tolist()))
-    row = phrases.transducer(*phrases.summed(keys, np.ones(500, np.int64)))
+    whole = phrases.transducers(*phrases.summed(keys, np.ones(500, np.int64)), np.zeros(len(plain), np.int64))
+    row = tuple(whole[c][0].as_py() for c in ("depths", "labels", "counts"))
     back, counts = phrases.phrases_of(row)
     assert dict(zip(map(tuple, back.tolist()), counts.tolist())) == plain
     asked = np.concatenate([keys, keys * np.uint64(7)])

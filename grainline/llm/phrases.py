@@ -36,6 +36,8 @@ SHARD = 300_000
 RANGE, SPREAD = 500_000, 1_000_000
 #: Part look-ups answered together.
 REQUESTS = 250_000
+#: Shares of a language's phrases that are ranked on their own first.
+SHARES = 64
 TRANSDUCER = "range long, depths binary, labels binary, counts binary"
 
 
@@ -365,10 +367,13 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 30, percent:
         .groupBy("phrase", "a", "low", "lang")
         .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda w: w["word"]), " ").alias("text"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("low.score"), F.desc("a"), "text")
-    ranked = spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of every share first, so that no task ranks all phrases of a language.
+    share = F.pmod(F.xxhash64("text"), F.lit(SHARES))
+    for group in (["lang", share], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("low.score"), F.desc("a"), "text")
+        spelled = spelled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    return ranked.join(sizes, "lang").select(
+    return spelled.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), F.col("text").alias("phrase"), "a", "low.l", "low.r", "n", "low.score"
     )
 

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainline.operators.keyed import numbered
+
 DECLARED_FAMILIES = ("a", "back")
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "seq"]
 
@@ -94,18 +96,14 @@ def upsert_cells(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 
 def cell_history(cells: DataFrame) -> DataFrame:
-    """Every version of every cell, by row key, qualifier and seq; ``current`` marks
-    the one that a merge keeps for its family.
+    """Every version of every cell: per row key and qualifier, versions are numbered from 1 by
+    ``seq``, both families together.
 
-    One row per version, sorted over ranges of all three columns, so neither a row key
-    nor a cell with very many versions has to fit in one row or task.
+    Each version is a row of its own, and numbers are counted in blocks of ``seq``, so a cell with
+    very many versions is spread over many tasks.
     """
-    cell = ["row_key", "family", "qualifier"]
-    newest = cells.groupBy(*cell).agg(F.max("seq").alias("newest"))
-    return (
-        cells.join(newest, cell)
-        .select("row_key", "qualifier", "seq", "family", "value", (F.col("seq") == F.col("newest")).alias("current"))
-        .orderBy("row_key", "qualifier", "seq")
+    return numbered(cells, ["row_key", "qualifier"], "seq", "version").select(
+        "row_key", "qualifier", "version", "family", "value", "seq"
     )
 
 
@@ -154,8 +152,8 @@ WHERE reason IS NOT NULL
 """
 
 CELL_HISTORY_SQL = f"""
-SELECT row_key, qualifier, seq, family, value,
-  seq = max(seq) OVER (PARTITION BY row_key, family, qualifier) AS current
+SELECT row_key, qualifier, row_number() OVER (PARTITION BY row_key, qualifier ORDER BY seq) AS version,
+  family, value, seq
 FROM ({LOAD_CELLS_SQL})
 """
 

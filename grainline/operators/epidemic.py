@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.parsing import count_to_long, slash_date
@@ -205,22 +205,56 @@ def state_daily_increase(typed: DataFrame) -> DataFrame:
 def county_daily_increase(typed: DataFrame) -> DataFrame:
     """Per county (state, county), new cases and deaths against the previous day.
 
-    One shuffle: rows are hash-partitioned by (state, county), which satisfies
-    both the per-(state, county, date) aggregation and the per-county window,
-    and bounds every window partition by the number of report days. A state
-    holding many counties spreads over many partitions.
+    Reports are summed per county and date before a county's days come together, so repeated
+    rows never meet in one task, and a window partition is bounded by the number of report
+    days.
     """
     per_day = (
         typed.where(
             F.col("date").isNotNull() & F.col("county").isNotNull() & F.col("state").isNotNull()
         )
-        .repartition("state", "county")
         .groupBy("state", "county", "date")
         .agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
     )
     return _previous_day_change(per_day, ["state", "county"])
 
 
+def carried_state_totals(typed: DataFrame) -> DataFrame:
+    """Cumulative cases and deaths per state and date, where a county that did not report keeps
+    its last count.
+
+    Reports without date, county or state are left out; spaces around names and their case do
+    not matter. A county's count on a date is the largest one reported; cases and deaths are
+    carried on their own. Every state has a row for each date on which any state reported, from
+    its own first date on; NULL where none of its counties has a count so far.
+
+    Counties are not written out for every date. Each reports only its changes; these are summed per
+    state and date, and running sums over that small table give the totals.
+    """
+
+    def name(column: str) -> Column:
+        return F.upper(F.trim(column)).alias(column)
+
+    reports = typed.select("date", name("county"), name("state"), "cases", "deaths").where(
+        "date is not null and county is not null and state is not null"
+    )
+    per_day = reports.groupBy("state", "county", "date").agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
+    earlier = Window.partitionBy("state", "county").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    changes = []
+    for count in ("cases", "deaths"):
+        before = F.last(count, ignorenulls=True).over(earlier)
+        changes.append((F.col(count) - F.coalesce(before, F.lit(0))).alias(count))
+    by_state = per_day.select("state", "date", *changes).groupBy("state", "date").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"))
+    # Calendar days are few, so all of them fit in one value.
+    days = reports.agg(F.collect_set("date").alias("days")).scalar()
+    first = by_state.groupBy("state").agg(F.min("date").alias("first"))
+    every = first.select("state", "first", days.alias("days")).select("state", "first", F.explode("days").alias("date")).where("date >= first")
+    so_far = Window.partitionBy("state").orderBy("date")
+    return every.join(by_state, ["state", "date"], "left").select(
+        "state", "date", F.sum("cases").over(so_far).alias("cases"), F.sum("deaths").over(so_far).alias("deaths")
+    )
+
+
 def case_report_lines(raw: DataFrame) -> DataFrame:
     """Raw reports as headerless tab-separated lines of their five fields.
 
@@ -329,3 +363,20 @@ SELECT concat_ws(chr(9), coalesce(report_date, ''), coalesce(county, ''), coales
   coalesce(cases, ''), coalesce(deaths, '')) AS value
 FROM case_reports
 """
+
+CARRIED_STATE_TOTALS_SQL = f"""
+WITH reports AS (
+  SELECT date, upper(trim(county, ' ')) AS county, upper(trim(state, ' ')) AS state, cases, deaths
+  FROM ({TYPED_CASE_REPORTS_SQL}) WHERE date IS NOT NULL AND county IS NOT NULL AND state IS NOT NULL),
+per_day AS (
+  SELECT state, county, date, max(cases) AS cases, max(deaths) AS deaths FROM reports GROUP BY ALL),
+filled AS (
+  SELECT c.state, d.date,
+    last_value(p.cases IGNORE NULLS) OVER (PARTITION BY c.state, c.county ORDER BY d.date) AS cases,
+    last_value(p.deaths IGNORE NULLS) OVER (PARTITION BY c.state, c.county ORDER BY d.date) AS deaths
+  FROM (SELECT DISTINCT state, county FROM reports) c CROSS JOIN (SELECT DISTINCT date FROM reports) d
+  LEFT JOIN per_day p ON p.state = c.state AND p.county = c.county AND p.date = d.date)
+SELECT state, date, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths
+FROM filled JOIN (SELECT state, min(date) AS first FROM reports GROUP BY state) USING (state)
+WHERE date >= first GROUP BY state, date
+"""

@@ -39,12 +39,25 @@ def _blocked(df: DataFrame, order: str, block_size: int) -> DataFrame:
     return df.withColumn("__block", order_block(order, block_size))
 
 
-def _carry(df: DataFrame, key: str, block_col: str, agg: Column, name: str) -> DataFrame:
+def _carry(df: DataFrame, key: str | list[str], block_col: str, agg: Column, name: str) -> DataFrame:
     """Per (key, block): ``agg`` over all earlier blocks of the key (NULL for the first)."""
     w = Window.partitionBy(key).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumn(name, agg.over(w))
 
 
+def numbered(
+    df: DataFrame, keys: list[str], order: str, name: str, block_size: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """Number each key's rows 1, 2, 3 and so on by ``order``, which no two rows of a key share.
+    Keys must not be NULL."""
+    rows = _blocked(df, order, block_size)
+    blocks = rows.groupBy(*keys, "__block").agg(F.count("*").alias("__rows"))
+    offsets = _carry(blocks, keys, "__block", F.sum("__rows"), "__before").drop("__rows")
+    local = Window.partitionBy(*keys, "__block").orderBy(order)
+    position = F.coalesce("__before", F.lit(0)) + F.row_number().over(local)
+    return rows.join(offsets, [*keys, "__block"]).select(*df.columns, position.alias(name))
+
+
 def running_sum(
     df: DataFrame,
     key: str = "key",

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainline.operators.ranking import with_score
+from grainline.session import materialized
+
 RETAIL_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, "
     "invoice_date string, unit_price double, customer_id int, country string"
@@ -104,6 +107,44 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
+# Month, day and hour with one or two digits, as in 7/4/2020 9:05.
+INVOICE_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+
+
+def invoice_day(text: Column) -> Column:
+    """The calendar day of an invoice date; NULL if the text is no such date."""
+    return F.when(text.rlike(INVOICE_DATE_PATTERN), F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy"))
+
+
+def customer_rfm(clean: DataFrame) -> DataFrame:
+    """Recency, frequency and revenue per customer, each scored 1 to 5 against all customers.
+
+    Takes cleaned lines and leaves cancellations out; repeated lines count each time.
+    ``last_purchase`` is the latest readable day, ``invoices`` the number of distinct invoices, and
+    ``revenue`` the exact sum of quantity times unit price (four decimal places; a price that is no
+    finite number counts as 0). Scores: see :func:`grainline.operators.ranking.with_score`.
+
+    Lines are first summed up per invoice, so a customer with very many lines is spread over
+    their invoices.
+    """
+    price = F.col("unit_price").try_cast("decimal(27,4)")
+    amount = F.coalesce(F.col("quantity").cast("decimal(10,0)") * price, F.lit(0).cast("decimal(38,4)"))
+    invoices = (
+        clean.where(~F.col("invoice_no").startswith("C"))
+        .groupBy("customer_id", "invoice_no")
+        .agg(F.max(invoice_day(F.col("invoice_date"))).alias("day"), F.sum(amount).alias("revenue"))
+    )
+    customers = invoices.groupBy("customer_id").agg(
+        F.max("day").alias("last_purchase"),
+        F.count("*").alias("invoices"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+    )
+    customers = materialized(customers, "customers")
+    for column, score in (("last_purchase", "recency"), ("invoices", "frequency"), ("revenue", "revenue")):
+        customers = with_score(customers, column, f"{score}_score")
+    return customers
+
+
 # The same results as DuckDB SQL, over a view ``retail_lines``.
 CLEAN_TRANSACTIONS_SQL = """
 SELECT * FROM retail_lines
@@ -138,3 +179,21 @@ FROM (
   FROM ({CLEAN_TRANSACTIONS_SQL}))
 GROUP BY country, month
 """
+
+CUSTOMER_RFM_SQL = f"""
+WITH customers AS (
+  SELECT customer_id, max(try_strptime(invoice_date, '%m/%d/%Y %H:%M')::DATE) AS last_purchase,
+    count(DISTINCT invoice_no) AS invoices,
+    CAST(sum(quantity * CASE WHEN isfinite(unit_price) THEN CAST(unit_price AS DECIMAL(18, 4)) ELSE 0 END)
+      AS DECIMAL(38, 4)) AS revenue
+  FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE NOT starts_with(invoice_no, 'C') GROUP BY customer_id),
+ranked AS (
+  SELECT *, count(*) OVER () AS n,
+    count(*) OVER (ORDER BY last_purchase NULLS FIRST) AS r,
+    count(*) OVER (ORDER BY invoices) AS f,
+    count(*) OVER (ORDER BY revenue) AS m
+  FROM customers)
+SELECT customer_id, last_purchase, invoices, revenue, CAST((5 * r + n - 1) // n AS INT) AS recency_score,
+  CAST((5 * f + n - 1) // n AS INT) AS frequency_score, CAST((5 * m + n - 1) // n AS INT) AS revenue_score
+FROM ranked
+"""

@@ -91,6 +91,51 @@ def approx_top_words(
     return top.select(F.inline("top").alias("word", "count")).orderBy(F.desc("count"), "word")
 
 
+def word_postings(
+    lines: DataFrame,
+    value: str = "value",
+    source: str = "source",
+    line_no: str = "line_no",
+    block_lines: int = 65_536,
+) -> DataFrame:
+    """Search index of text lines: per word, source and block of ``block_lines`` line numbers, how
+    often the word occurs (``occurrences``) and which lines hold it (``line_nos``, ascending, once each).
+
+    Blocks bound every row and every group, so a very frequent word in a very long file is
+    spread over many tasks. Lines without words, and missing texts, add nothing.
+    """
+    block = F.floor(F.col(line_no) / F.lit(block_lines)).cast("long")
+    words = lines.select(
+        F.explode(word_array(value)).alias("word"),
+        F.col(source).alias("source"),
+        block.alias("block"),
+        F.col(line_no).alias("line_no"),
+    )
+    return words.groupBy("word", "source", "block").agg(
+        F.count("*").alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("line_nos")
+    )
+
+
+def word_index(postings: DataFrame) -> DataFrame:
+    """One row per word and source from the blocks of :func:`word_postings`."""
+    blocks = F.sort_array(F.collect_list(F.struct("block", "line_nos")))
+    return postings.groupBy("word", "source").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.flatten(F.transform(blocks, lambda b: b["line_nos"])).alias("line_nos"),
+    )
+
+
+def lines_with_words(postings: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Lines (source, line_no) that hold all the given words, found in the index alone.
+
+    Words are looked up as the index spells them: lower-cased ASCII letters, digits and underscores.
+    """
+    wanted = sorted({w.lower() for w in words})
+    held = postings.where(F.col("word").isin(wanted)).groupBy("source", "block").agg(F.collect_list("line_nos").alias("held"))
+    shared = F.aggregate("held", F.get("held", F.lit(0)), F.array_intersect)
+    return held.where(F.size("held") == len(wanted)).select("source", F.explode(shared).alias("line_no"))
+
+
 # The same results as DuckDB SQL, over a view ``text_lines``.
 WORD_TOKENS_SQL = """
 SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, word
@@ -126,3 +171,9 @@ SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a')) AS lines FROM
 UNION ALL
 SELECT 'b' AS needle, count(*) FILTER (WHERE contains(value, 'b')) AS lines FROM text_lines
 """
+
+WORD_INDEX_SQL = """
+SELECT word, source, count(*) AS occurrences, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT source, line_no, unnest(regexp_extract_all(lower(value), '[a-z0-9_]+')) AS word FROM text_lines)
+GROUP BY word, source
+"""

@@ -73,6 +73,11 @@ def state_daily_increase(spark: SparkSession, tables: str) -> DataFrame:
     return ep.state_daily_increase(typed_reports(spark, tables))
 
 
+def carried_state_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Totals per state and date in which counties that did not report keep their last count."""
+    return ep.carried_state_totals(typed_reports(spark, tables))
+
+
 def county_daily_increase(spark: SparkSession, tables: str) -> DataFrame:
     return ep.county_daily_increase(typed_reports(spark, tables))
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grainline.operators import baskets
 from grainline.operators import retail as rt
 from grainline.session import scratch_path
 from grainline.sources.files import read_csv, read_parquet_table, write_csv, write_json
@@ -37,6 +38,16 @@ def monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     return rt.monthly_revenue(clean_transactions(spark, tables))
 
 
+def customer_rfm(spark: SparkSession, tables: str) -> DataFrame:
+    """Recency, invoices and revenue per customer with scores from 1 to 5."""
+    return rt.customer_rfm(clean_transactions(spark, tables))
+
+
+def products_bought_together(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products that often share an invoice, with their lift."""
+    return baskets.products_bought_together(retail_lines(spark, tables), min_share)
+
+
 class CleaningRun(NamedTuple):
     clean: DataFrame
     counts: DataFrame

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grainline.operators import text as tx
+from grainline.session import scratch_path
 from grainline.sources.files import (
     read_key_values,
     read_lines,
@@ -52,3 +53,11 @@ def word_count_files(spark: SparkSession, source: str, output: str) -> DataFrame
     counts = tx.word_count(read_lines(spark, source, keep_carriage_returns=True))
     write_key_values(counts, "word", "count", output)
     return read_key_values(spark, output, "word", "count")
+
+
+def word_index(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the search index of all lines to ``output``, sorted by word so that a look-up
+    reads few files, and return it with one row per word and source."""
+    out = output or scratch_path(spark, "word-index")
+    tx.word_postings(text_lines(spark, tables)).orderBy("word", "source", "block").write.parquet(out)
+    return tx.word_index(spark.read.parquet(out))

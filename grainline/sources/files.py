@@ -56,21 +56,13 @@ def read_lines(
 def read_tsv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Headerless tab-separated text to named string columns.
 
-    No quote character: fields are taken verbatim. Missing trailing fields are
-    NULL and extra fields are ignored; typing is left to the caller so that a
-    bad field never fails the job.
+    A line ends at a line feed, a carriage return or both, and is split at every tab: nothing
+    is quoted or trimmed. Empty fields are empty text, missing ones NULL, and extra ones are
+    ignored; typing is left to the caller so that a bad field never fails the job.
     """
-    return (
-        spark.read.schema(schema)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("escape", "")
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    fields = F.split("value", "\t", -1)
+    return spark.read.text(path).select(*[F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(names)])
 
 
 def read_csv(

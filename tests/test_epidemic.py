@@ -159,9 +159,8 @@ def test_tsv_lines_read_back_as_the_same_typed_reports(spark, odd_dir, tmp_path)
     jobs.case_reports_to_tsv(spark, odd_dir, str(tmp_path / "tsv"))
     schema = "report_date string, county string, state string, cases string, deaths string"
     back = ep.parse_case_reports(read_tsv(spark, str(tmp_path / "tsv"), schema))
-    blank = {"": None}
     expected = [
-        tuple(blank.get(x, x) if i in (1, 2) else x for i, x in enumerate(r))
+        tuple("" if x is None and i in (1, 2) else x for i, x in enumerate(r))
         for r in jobs.parse_case_reports(spark, odd_dir).collect()
     ]
     assert rows_of(back) == sorted(expected, key=repr)

@@ -7,7 +7,7 @@ records or on a stream of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.records import decode_json, encode_json
@@ -93,6 +93,22 @@ def student_messages_out(decoded: DataFrame) -> DataFrame:
     )
 
 
+def metric_messages_out(points: DataFrame) -> DataFrame:
+    """Metric points as publishable messages: NULL key, JSON value of name, timestamp, tags and fields.
+
+    JSON has no NaN or infinity, so such fields become null; an empty map is ``{}``.
+    """
+
+    def finite(_name: Column, x: Column) -> Column:
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
+
+    fields = F.transform_values("fields", finite)
+    return points.select(
+        F.lit(None).cast("string").alias("key"),
+        F.to_json(F.struct("name", "timestamp", "tags", fields.alias("fields"))).alias("value"),
+    )
+
+
 def union_topics(*decoded: DataFrame) -> DataFrame:
     """Several decoded record streams of one type as one, duplicates kept."""
     out = decoded[0].select(*STUDENT_COLUMNS)

@@ -1,28 +1,21 @@
 """Keyed state across micro-batches: means of every n consecutive values per
 key, and running folds (sum, minimum, arg-minimum, integer mean) per key.
 
-The group means carry the values of unfinished groups from one micro-batch to the
-next; the running folds keep the fold's current value in the state store.
-Within a micro-batch a key's rows are sorted by the order column before they
-are folded, so the result does not depend on where batches are cut as long as
-each key's records arrive in order across batches (the usual guarantee of a
-keyed, partitioned source). State is checkpointed with the query and
-survives a stop and restart.
+Each micro-batch carries on from a few values per key that the one before it left: those of an
+unfinished group, or what a fold has reached. Within a micro-batch the batch operators do the work in
+blocks of the order column. The result does not depend on where batches are cut as long as each key's
+records arrive in order across batches (the usual guarantee of a keyed, partitioned source). What is carried
+is written per batch, so a batch that is repeated after a stop starts from the same values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.readwriter import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
 
 from grainline.operators import keyed as kd
-from grainline.streaming import common
+from grainline.streaming import common, newest
 
 MEANS = "key bigint, seq bigint, average bigint"
 
@@ -54,84 +47,47 @@ def group_means(values: DataFrame, path: str, n: int = 2) -> DataStreamWriter:
     return values.writeStream.foreachBatch(write_batch)
 
 
-FOLD_STATE = StructType(
-    [
-        StructField("state", LongType()),
-        StructField("state_seq", LongType()),
-    ]
-)
-
-FOLD_OUTPUTS = {
-    "sum": "running_sum bigint",
-    "min": "running_min bigint",
-    "min_by": "min_seq bigint, min_value bigint",
-    "reduce": "value bigint",
+#: Per fold: the batch operator, and which of its output columns carry on as order and value.
+FOLDS = {
+    "sum": (kd.running_sum, "seq", "running_sum"),
+    "min": (kd.running_min, "seq", "running_min"),
+    "min_by": (kd.running_min_by, "min_seq", "min_value"),
+    "reduce": (kd.running_reduce, "seq", "value"),
 }
+STATE = "key bigint, seq bigint, value bigint, batch_no bigint"
 
 
-def _halve(s: int, v: int) -> int:
-    t = s + v
-    return t // 2 if t >= 0 else -((-t) // 2)
-
-
-def _running_fold(kind: str, key_name: str, order: str, value: str):
-    """One output row per input row with the fold's value after it.
+def running_fold(values: DataFrame, kind: str, path: str, block_size: int = kd.DEFAULT_BLOCK) -> DataStreamWriter:
+    """Sink for a running fold per key, one row per record: ``kind`` is sum, min, min_by or reduce
+    (the truncated integer mean of state and value). Rows go to ``<path>/batch=<id>``.
 
-    State is (state, state_seq): the running value, and for the arg-minimum
-    the order value of the record holding the minimum.
+    What a key has reached so far enters the next micro-batch as one record before its new ones, and the
+    batch operator does the rest in blocks of ``seq``, so no task holds all rows of a key. The
+    states are kept in ``<path>-state``.
     """
+    operator, order, value = FOLDS[kind]
+    state = f"{path}-state"
 
-    def fold(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        current, current_seq = state.get if state.exists else (None, None)
-        seqs, first, second = [], [], []
-        for seq, v in zip(rows[order].to_numpy(), rows[value].to_numpy(), strict=True):
-            seq, v = int(seq), int(v)
-            if kind == "sum":
-                current = v if current is None else current + v
-            elif kind == "min":
-                current = v if current is None else min(current, v)
-            elif kind == "min_by":
-                if current is None or v < current:
-                    current, current_seq = v, seq
-            else:
-                current = v if current is None else _halve(current, v)
-            seqs.append(seq)
-            if kind == "min_by":
-                first.append(current_seq)
-                second.append(current)
-            else:
-                first.append(current)
-        state.update((current, current_seq))
-        columns = {key_name: [key[0]] * len(seqs), order: seqs}
-        if kind == "min_by":
-            columns.update({"min_seq": first, "min_value": second})
-        else:
-            columns[FOLD_OUTPUTS[kind].split(" ")[0]] = first
-        yield pd.DataFrame(columns)
-
-    return fold
-
-
-def running_fold_stream(
-    values: DataFrame,
-    kind: str,
-    key: str = "key",
-    order: str = "seq",
-    value: str = "value",
-) -> DataFrame:
-    """Streaming running fold per key: ``kind`` is sum, min, min_by or reduce
-    (the truncated integer mean of state and value). Rows of a key are folded
-    in order within each micro-batch; the state carries over batches."""
-    return values.groupBy(key).applyInPandasWithState(
-        _running_fold(kind, key, order, value),
-        outputStructType=f"{key} bigint, {order} bigint, {FOLD_OUTPUTS[kind]}",
-        stateStructType=FOLD_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("key", "seq", "value").persist()
+        try:
+            known = rows.limit(0)
+            if batch_id:
+                known = newest.current_rows(spark, state, STATE, ["key"], ["batch_no"], before=batch_id)
+                known = known.join(rows.select("key").distinct(), "key", "left_semi").select(*rows.columns)
+            known = known.persist()
+            folded = operator(rows.unionByName(known), block_size=block_size)
+            folded.join(known, ["key", "seq"], "left_anti").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            written = spark.read.schema(folded.schema).parquet(f"{path}/batch={batch_id}")
+            reached = F.max_by(F.struct(F.col(order).alias("seq"), F.col(value).alias("value")), "seq").alias("reached")
+            last = written.groupBy("key").agg(reached).select("key", "reached.*", F.lit(batch_id).cast("long").alias("batch_no"))
+            newest.apply_batch(last, batch_id, state, ["key"], ["batch_no"])
+            known.unpersist()
+        finally:
+            rows.unpersist()
+
+    return values.writeStream.foreachBatch(write_batch)
 
 
 def run_running_fold(
@@ -141,15 +97,13 @@ def run_running_fold(
     output: str,
     checkpoint: str,
     every: str | None = None,
+    block_size: int = kd.DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Run a streaming running fold into an append-only Parquet sink; returns the sink."""
-    common.use_rocksdb_state(spark)
-    query = common.run(
-        common.append_parquet(running_fold_stream(values, kind), output), checkpoint, every
-    )
+    """Run a streaming running fold (see :func:`running_fold`) and return all rows so far."""
+    query = common.run(running_fold(values, kind, output, block_size), checkpoint, every)
     if every is not None:
         common.drain(query)
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).drop("batch")
 
 
 def run_count_window_average(

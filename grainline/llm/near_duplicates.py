@@ -3,11 +3,12 @@
 A document is the set of its 5-word shingles. Two small collections of band values are
 computed from min-hashes, and every pair of a value from each forms the key of one hash
 table: 2 x 6 bands serve 36 tables, so far fewer min-hashes are needed than with separate
-bands. In every table, documents with equal keys are compared with one of them, the
-leader, chosen at random per table; small groups are so compared all with all, and
-a group of any size costs a fixed number of comparisons per document. A second pass
-compares them with the documents that proved most central. Links are confirmed on the
-full shingle sets, and connected documents form a group.
+bands. In every table, documents with equal keys are proposed for comparison with one of
+them, the leader, which tends to be the same in all tables.
+
+A group needs one link per document, not all of them. So each document is first compared
+with its most promising leader only, on the full shingle sets, and connected documents form
+a group. Proposals within a group are settled by that; the others follow.
 
 An exact join then finds every link that is left between two groups: shingles are put in
 one order, rare ones first, and two sets similar enough must share one near their start.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +33,14 @@ from grainline.session import materialized
 SHINGLE, BANDS, ROWS = 5, 6, 2
 MIN_HASHES = 2 * BANDS * ROWS
 #: Min-hashes of 24 that must agree before two documents are worth comparing in full;
-#: documents with a similarity of 0.85 stay below it once in about 3,000 cases.
+#: documents with a similarity of 0.85 stay below it once in about 3,000 cases. The exact join
+#: finds the links that this or the tables miss.
 LIKELY = 14
-#: Texts in which common shingles are counted, and how many of those are put last.
-SAMPLE, COMMON = 10_000, 2**18
+#: Counters that say how common shingles are. Several shingles share one, which only makes the
+#: order in which they are compared less sharp.
+COUNTERS = 2**21
+#: Texts handed to Python at a time, and so sets compared at a time.
+BATCH = 250
 FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -84,34 +89,62 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """Sorted hashes in six bytes each."""
+    top = shingles >> np.uint64(16)
+    return (top >> np.uint64(16)).astype(np.uint32).tobytes() + (top & np.uint64(0xFFFF)).astype(np.uint16).tobytes()
+
+
+def unpacked(row: bytes) -> np.ndarray:
+    n = len(row) // 6
+    high = np.frombuffer(row, np.uint32, n).astype(np.uint64) << np.uint64(16)
+    return high | np.frombuffer(row, np.uint16, n, 4 * n)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, words, bounds in hashed_texts(batch["text"], lower=True):
             shingles, begin = shingle_sets(words, bounds)
-            rows = [shingles[a:b].tobytes() for a, b in zip(begin[:-1], begin[1:])]
+            rows = [packed(shingles[a:b]) for a, b in zip(begin[:-1], begin[1:])]
             yield pa.RecordBatch.from_pydict(
                 {"id": batch["id"].slice(first, len(rows)), "shingles": pa.array(rows, pa.binary())}
             )
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counters, once all of its texts are read."""
+    counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
         for _, words, bounds in hashed_texts(batch["text"], lower=True):
-            yield pa.RecordBatch.from_pydict({"shingle": pa.array(shingle_sets(words, bounds)[0].view(np.int64))})
+            counts += np.bincount(_counter(shingle_sets(words, bounds)[0]), minlength=COUNTERS)
+    at = np.flatnonzero(counts)
+    for begin in range(0, len(at), COUNTERS // 8):
+        some = at[begin : begin + COUNTERS // 8]
+        yield pa.RecordBatch.from_pydict({"at": pa.array(some.astype(np.int32)), "n": pa.array(counts[some])})
+
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """About how many texts hold a shingle, over all texts, as counters of a fixed number."""
+    found = texts.select("text").mapInArrow(_counted, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.uint32)
+    counts[found["at"].to_numpy()] = np.minimum(found["n"].to_numpy(), 2**32 - 1)
+    return counts
 
-def _prefixes(percent: int, common):
+
+def _prefixes(percent: int, counts):
     """The first shingles of each set, rare ones first: one of them is in every similar set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = common.value
         for batch in batches:
             for first, words, bounds in hashed_texts(batch["text"], lower=True):
                 shingles, begin = shingle_sets(words, bounds)
                 sizes = np.diff(begin)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
-                at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-                order = np.lexsort((shingles, np.where(known[at] == shingles, ranks[at], 0), owner))
+                order = np.lexsort((shingles, counts.value[_counter(shingles)], owner))
                 left = sizes[owner] - (np.arange(len(owner)) - begin[:-1][owner])
                 early = 100 * left >= percent * sizes[owner]
                 ends = np.r_[0, np.cumsum(np.bincount(owner[early], minlength=len(sizes)))].astype(np.int32)
@@ -134,7 +167,7 @@ def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
 @F.pandas_udf(T.LongType())
 def _common(a: pd.Series, b: pd.Series) -> pd.Series:
     def both(x: bytes, y: bytes) -> int:
-        values = np.sort(np.r_[np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)])
+        values = np.sort(np.r_[unpacked(x), unpacked(y)])
         return int((values[1:] == values[:-1]).sum())
 
     return pd.Series([both(x, y) for x, y in zip(a, b)], dtype="int64")
@@ -174,40 +207,64 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
 
 
-def _common_shingles(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several of about SAMPLE texts hold, sorted, and how many of those do."""
-    some = texts.where(F.pmod(F.xxhash64("id"), F.lit(n // SAMPLE + 1)) == 0).select("text")
-    counts = some.mapInArrow(_shingles, "shingle long").groupBy("shingle").count().where("count > 1")
-    found = counts.orderBy(F.desc("count")).limit(COMMON).toArrow()
-    shingles = np.r_[found["shingle"].to_numpy().view(np.uint64), np.uint64(0)]
-    order = np.argsort(shingles)
-    return shingles[order], np.r_[found["count"].to_numpy(), 0][order]
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) that no group holds both of, with their groups ``component_id_a`` and ``_b``."""
+    return _with_both(pairs, groups, "component_id").where("component_id_a <> component_id_b")
 
 
-def _pairs_between(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups that may be similar enough; none that is gets lost.
+class _Places:
+    """Where sets hold the shingles near their start, for pairs between groups that may be similar
+    enough. None that is gets lost.
 
-    ``groups`` has a row (id, n_shingles, component_id) for every set to compare.
+    A set's place of a shingle says how many of its shingles are left from there on (``left``), and
+    so how many two sets can share at most.
     """
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, groups.count()))
-    prefixes = texts.mapInArrow(_prefixes(percent, common), "id long, prefix array<long>")
-    placed = materialized(prefixes.join(groups, "id").dropDuplicates(["id"]), "prefixes").select(
-        "id", "component_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle")
-    )
-    placed = placed.withColumn("left", F.col("n_shingles") - F.col("place")).drop("place")
-    between = placed.groupBy("shingle").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    shared = materialized(between.where("low <> high").select("shingle"), "shared-shingles")
-    held = with_possible(placed, F.col("shingle"), *bloom_blocks(shared, "shingle")).where("possible").drop("possible")
-    held = materialized(held.join(shared, "shingle"), "shared-places")
-    # From their first common shingle on, both sets must be large enough for the overlap needed.
-    enough = F.least("x.left", "y.left") * (100 + percent) >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles"))
-    apart = (F.col("x.id") < F.col("y.id")) & (F.col("x.component_id") != F.col("y.component_id"))
-    return (
-        held.alias("x")
-        .join(held.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & apart & enough)
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
+
+    def __init__(self, texts: DataFrame, groups: DataFrame, percent: int):
+        self.percent = percent
+        counts = texts.sparkSession.sparkContext.broadcast(shingle_counts(texts))
+        prefixes = texts.mapInArrow(_prefixes(percent, counts), "id long, prefix array<long>")
+        placed = materialized(prefixes.join(groups, "id").dropDuplicates(["id"]), "prefixes").select(
+            "id", "component_id", "n_shingles", F.posexplode("prefix").alias("place", "shingle")
+        )
+        placed = placed.withColumn("left", F.col("n_shingles") - F.col("place")).drop("place")
+        # The smaller of two similar sets shares a shingle even nearer to its start.
+        early = F.col("left") * (100 + percent) >= 2 * percent * F.col("n_shingles")
+        between = placed.groupBy("shingle").agg(
+            F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.max(early).alias("early")
+        )
+        shared = materialized(between.where("low <> high and early").select("shingle"), "shared-shingles")
+        held = with_possible(placed, F.col("shingle"), *bloom_blocks(shared, "shingle")).where("possible").drop("possible")
+        self.early = early
+        self.places = materialized(held.join(shared, "shingle").drop("component_id"), "shared-places")
+
+    def _join(self, x: DataFrame, y: DataFrame, smaller: Column) -> DataFrame:
+        p, x, y = self.percent, x.alias("x"), y.alias("y")
+        enough = F.least("x.left", "y.left") * (100 + p) >= p * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+        apart = F.col("x.component_id") != F.col("y.component_id")
+        return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & apart & enough & smaller)
+
+    def with_groups(self, groups: DataFrame) -> DataFrame:
+        """One pair for a set and each larger group near it: with the member that has the fewest
+        rare shingles, which is close to most others."""
+        places = self.places.join(groups.select("id", "component_id"), "id")
+        large = materialized(groups.groupBy("component_id").count().where("count > 1").select("component_id"), "larger-groups")
+        share = F.col("left") / F.col("n_shingles")
+        ahead = (
+            places.join(large, "component_id")
+            .groupBy("shingle", "component_id")
+            .agg(F.max(F.struct(share.alias("share"), "id", "n_shingles", "left")).alias("best"))
+            .select("shingle", "component_id", "best.*")
+        )
+        near = self._join(places, ahead, F.lit(True)).groupBy(F.col("x.id").alias("a"), F.col("y.component_id").alias("to"))
+        best = near.agg(F.max(F.struct("y.share", "y.id")).alias("best"))
+        return best.select("a", F.col("best.id").alias("b"))
+
+    def all_pairs(self, groups: DataFrame) -> DataFrame:
+        """All pairs between groups that may be similar enough."""
+        places = self.places.join(groups.select("id", "component_id"), "id")
+        smaller = F.struct("x.n_shingles", "x.id") < F.struct("y.n_shingles", "y.id")
+        return self._join(places.where(self.early), places, smaller).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -217,7 +274,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     (whether the row is that document). Missing and empty texts are groups of their own, rows
     without doc_id have no group and are kept, and repeated ids belong together.
     """
-    short_batches(docs.sparkSession)
+    short_batches(docs.sparkSession, BATCH)
     rows = materialized(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
             _signatures,
@@ -238,12 +295,12 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = classes.select("id", F.explode(tables).alias("key"))
     leaders = (
         placed.groupBy("key")
-        .agg(F.min(F.struct(F.xxhash64("key", "id").alias("turn"), "id")).alias("leader"), F.count("*").alias("n"))
+        .agg(F.min(F.struct(F.xxhash64("id").alias("turn"), "id")).alias("leader"), F.count("*").alias("n"))
         .where("n > 1")
         .select("key", F.col("leader.id").alias("leader"))
     )
     compared = placed.join(materialized(leaders, "leaders"), "key").where("id <> leader")
-    pairs = compared.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+    pairs = compared.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     likely = materialized(
         _with_both(pairs, classes, "sketch")
         .withColumn("agreeing", _agreeing("sketch_a", "sketch_b"))
@@ -265,30 +322,28 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     def confirmed(some: DataFrame, sets: DataFrame) -> DataFrame:
         common = _common("shingles_a", "shingles_b")
-        sizes = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 8
-        both = _with_both(some, sets, "shingles").select("a", "b", common.alias("common"), sizes.alias("sizes"))
-        return materialized(both.select("a", "b", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"),
-                                        (100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).alias("linked")), "compared")
+        sizes = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 6
+        both = _with_both(some.select("a", "b"), sets, "shingles").select("a", "b", common.alias("common"), sizes.alias("sizes"))
+        return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
+
+    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stars around the smallest ids, and the group of every class."""
+        near = components(links)
+        groups = classes.join(near, "id", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        return near.select(F.col("id").alias("a"), F.col("component_id").alias("b")), materialized(groups, "groups")
 
     sets = sets_of(likely)
-    first = confirmed(likely.select("a", "b"), sets)
-    ways = first.unionByName(first.select(F.col("b").alias("a"), F.col("a").alias("b"), "similarity", "linked"))
-    central = ways.groupBy("b").agg(F.avg("similarity").alias("score"))
-    best = ways.join(central, "b").groupBy("a").agg(F.max(F.struct("score", F.col("b").alias("id"))).alias("best"))
-    again = (
-        ways.join(materialized(best, "central"), "a")
-        .select(F.least("b", "best.id").alias("a"), F.greatest("b", "best.id").alias("b"))
-        .where("a <> b")
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    near = components(first.unionByName(confirmed(again, sets)).where("linked").select("a", "b"))
-    groups = classes.join(near, "id", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-    rest = materialized(_pairs_between(all_texts, materialized(groups, "first-groups"), percent), "pairs-between")
-    more = confirmed(rest, sets_of(rest)).where("linked").select("a", "b")
-    if not more.isEmpty():
-        near = components(near.select(F.col("id").alias("a"), F.col("component_id").alias("b")).unionByName(more))
-    found = classes.join(near, "id", "left").select(*equal, F.coalesce("component_id", "id").alias("component_id"))
+    # The most promising leader of each document first, then what is still undecided.
+    first = likely.groupBy("a").agg(F.max_by("b", F.struct("agreeing", "b")).alias("b"))
+    links, groups = grouped(confirmed(first, sets))
+    rest = _apart(likely, groups).join(first, ["a", "b"], "left_anti")
+    links, groups = grouped(links.unionByName(confirmed(rest, sets)))
+    places = _Places(all_texts, groups, percent)
+    for pairs_of in (places.with_groups, places.all_pairs):
+        some = materialized(pairs_of(groups), "pairs-between")
+        if not some.isEmpty():
+            links, groups = grouped(links.unionByName(confirmed(some, sets_of(some))))
+    found = classes.join(groups.select("id", "component_id"), "id").select(*equal, "component_id")
     return (
         rows.select("doc_id", *equal)
         .join(materialized(found, "groups"), equal, "left")

@@ -6,12 +6,13 @@ table: 2 x 6 bands serve 36 tables, so far fewer min-hashes are needed than with
 bands. In every table, documents with equal keys are proposed for comparison with one of
 them, the leader, which tends to be the same in all tables.
 
-A group needs one link per document, not all of them. So each document is first compared
-with its most promising leader only, on the full shingle sets, and connected documents form
-a group. Proposals within a group are settled by that; the others follow.
+A group needs one link per document, not all of them. So each document is compared with its
+most promising leader only, on the full shingle sets, and connected documents form a group.
 
 An exact join then finds every link that is left between two groups: shingles are put in
-one order, rare ones first, and two sets similar enough must share one near their start.
+one order, rare ones first, and two sets similar enough must share one near their start. Here
+too, a document first meets one member of each larger group near it, and the others only
+if that one is not similar enough.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,7 +39,7 @@ MIN_HASHES = 2 * BANDS * ROWS
 LIKELY = 14
 #: Counters that say how common shingles are. Several shingles share one, which only makes the
 #: order in which they are compared less sharp.
-COUNTERS = 2**21
+COUNTERS = 2**20
 #: Texts handed to Python at a time, and so sets compared at a time.
 BATCH = 250
 FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -196,22 +197,19 @@ def components(links: DataFrame) -> DataFrame:
             ends = ends.unionByName(least.select(F.col("least").alias("a"), F.col("a").alias("b")))
         return ends.where("a <> b").distinct()
 
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first())
+    def written(edges: DataFrame) -> tuple[DataFrame, dict]:
+        seen = Observation()
+        digest = F.coalesce(F.sum(F.hash("a", "b").cast("long")), F.lit(0))
+        return materialized(edges.observe(seen, F.count("*").alias("n"), digest.alias("digest")), "links"), seen.get
 
-    edges = materialized(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    before, now = None, state(edges)
-    while now != before:
-        edges = materialized(star(star(edges, True), False), "links")
-        before, now = now, state(edges)
+    edges, now = written(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    before = None
+    while now != before and now["n"]:
+        before = now
+        edges, now = written(star(star(edges, True), False))
     return edges.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) that no group holds both of, with their groups ``component_id_a`` and ``_b``."""
-    return _with_both(pairs, groups, "component_id").where("component_id_a <> component_id_b")
-
-
 class _Places:
     """Where sets hold the shingles near their start, for pairs between groups that may be similar
     enough. None that is gets lost.
@@ -326,23 +324,26 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         both = _with_both(some.select("a", "b"), sets, "shingles").select("a", "b", common.alias("common"), sizes.alias("sizes"))
         return both.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
 
-    def grouped(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Stars around the smallest ids, and the group of every class."""
-        near = components(links)
-        groups = classes.join(near, "id", "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
-        return near.select(F.col("id").alias("a"), F.col("component_id").alias("b")), materialized(groups, "groups")
-
-    sets = sets_of(likely)
-    # The most promising leader of each document first, then what is still undecided.
+    def grouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups once they are joined by more links."""
+        links = materialized(links, "confirmed-links")
+        if links.isEmpty():
+            return groups
+        # Whole groups are joined, so later links make a small graph.
+        between = _with_both(links, groups, "component_id").select(F.col("component_id_a").alias("a"), F.col("component_id_b").alias("b"))
+        moved = components(between.where("a <> b")).select(F.col("id").alias("component_id"), F.col("component_id").alias("to"))
+        joined = groups.join(moved, "component_id", "left")
+        return materialized(joined.select("id", "n_shingles", F.coalesce("to", "component_id").alias("component_id")), "groups")
+
+    # Each document is compared with its most promising leader only. The exact join decides the rest.
     first = likely.groupBy("a").agg(F.max_by("b", F.struct("agreeing", "b")).alias("b"))
-    links, groups = grouped(confirmed(first, sets))
-    rest = _apart(likely, groups).join(first, ["a", "b"], "left_anti")
-    links, groups = grouped(links.unionByName(confirmed(rest, sets)))
+    groups = classes.select("id", "n_shingles", F.col("id").alias("component_id"))
+    groups = grouped(groups, confirmed(first, sets_of(first)))
     places = _Places(all_texts, groups, percent)
     for pairs_of in (places.with_groups, places.all_pairs):
         some = materialized(pairs_of(groups), "pairs-between")
         if not some.isEmpty():
-            links, groups = grouped(links.unionByName(confirmed(some, sets_of(some))))
+            groups = grouped(groups, confirmed(some, sets_of(some)))
     found = classes.join(groups.select("id", "component_id"), "id").select(*equal, "component_id")
     return (
         rows.select("doc_id", *equal)

@@ -1,9 +1,14 @@
 """Finding benchmark items that leaked into documents, with small edits.
 
-Items and documents are compared as word sequences. An item in which at most k words may
-change is cut into k + 1 segments, so that any leaked form of it holds one of them
-unchanged. Places where a document holds a segment of an item are verified by the exact
-edit distance between the whole item and the text around it.
+Items and documents are compared as word sequences, in windows as long as the item. A random walk
+(the CGK embedding) turns a window into a longer sequence such that few edits change few of its
+places. Keys made of a few sampled places then agree for similar windows in at least one of many
+tables. Half of the walks go backwards from a window's end, so that edits near one end leave the others
+in step. Windows with a common key are verified by the exact edit distance between the whole item
+and the text around it.
+
+Only windows with enough word pairs that some item holds too are embedded: an edit changes at
+most two pairs, so no leak is lost by that.
 """
 
 from __future__ import annotations
@@ -18,17 +23,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, mixed, window_hashes
+from grainline.llm.urls import bloom_blocks, with_possible
 from grainline.llm.words import short_batches, table
 from grainline.session import materialized
 
-#: Words of the shortest item looked for, and of a segment that are compared at first.
-SHORTEST, COMPARED = 3, 8
+#: Window sizes in words. An item takes the largest that fits; one of more than the last size is
+#: covered by several windows.
+SIZES = (3, 4, 5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64)
+#: Random walks, tables for each, and places of a walk that make a table's key.
+WALKS, TABLES, PLACES = 12, 8, 4
 #: Bits of a filter sent to every task, whatever the number of items.
 FILTER_BITS = 2**24
-#: Places worked on together, which bounds a task's memory for texts of any length.
-PORTION = 10_000
+#: Windows worked on together, which bounds a task's memory for texts of any length.
+PORTION = 5_000
 #: Share of an item's words that edits may change.
 EDITS = 0.2
+_random = np.random.Generator(np.random.PCG64(3))
+STEPS = _random.integers(1, 2**63, (WALKS, 2 * SIZES[-1]), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Sampled places for each walk and table, as shares of the walk's length.
+SAMPLED = _random.random((WALKS, TABLES, PLACES))
 
 
 def plain_text(text: Column) -> Column:
@@ -36,35 +49,53 @@ def plain_text(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\s]+", "")
 
 
-def segment_keys(words: np.ndarray, n: int) -> np.ndarray:
-    """A key for every run of ``n`` words; runs of different length have different keys."""
-    return mixed(window_hashes(words, n) + np.uint64(n))
-
-
-def _item_segments(edits: float):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, words, bounds in hashed_texts(batch["text"]):
-                for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    n = int(end - begin)
-                    if n < SHORTEST:
-                        continue
-                    parts = min(int(edits * n) + 1, n)
-                    cuts = np.arange(parts + 1) * n // parts
-                    lengths = np.minimum(np.diff(cuts), COMPARED)
-                    keys = [segment_keys(words[begin + at : begin + at + size], size)[0] for at, size in zip(cuts, lengths)]
+def embedded_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """One key per walk and table for the windows ``words[start:end]`` of at most ``size`` words."""
+    steps, keys = 2 * size, np.zeros((len(starts), WALKS * TABLES), np.uint64)
+    for walk in range(WALKS):
+        back = walk % 2
+        at, seen = (ends - 1 if back else starts).copy(), np.zeros((steps, len(starts)), np.uint64)
+        for j in range(steps):
+            # Past its end a window goes on as zeros.
+            inside = (at >= starts) & (at < ends)
+            seen[j] = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
+            onward = ((seen[j] * STEPS[walk, j]) >> np.uint64(63)).astype(np.int64)
+            at += -onward if back else onward
+        for t in range(TABLES):
+            key = np.full(len(starts), 1000 * size + walk * TABLES + t, np.uint64)
+            for share in SAMPLED[walk, t]:
+                key = mixed(key + seen[int(share * steps)])
+            keys[:, walk * TABLES + t] = key
+    return keys
+
+
+def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of the windows that cover each item, and the item's words and word pairs, once."""
+    for batch in batches:
+        for first, words, bounds in hashed_texts(batch["text"]):
+            for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+                n = int(end - begin)
+                if n < SIZES[0]:
+                    continue
+                size = max(s for s in SIZES if s <= n)
+                offsets = np.unique(np.r_[np.arange(0, n - size + 1, size), n - size])
+                own = words[begin:end]
+                for at in range(0, len(offsets), PORTION):
+                    some = offsets[at : at + PORTION]
+                    keys = embedded_keys(own, some, some + size, size)
                     yield pa.RecordBatch.from_pydict(
                         {
-                            "item_id": pa.array([batch["item_id"][first + i].as_py()] * parts, pa.int64()),
-                            "offset": pa.array(cuts[:-1].astype(np.int32)),
-                            "length": pa.array(lengths.astype(np.int32)),
-                            "key": pa.array(np.array(keys, np.uint64).view(np.int64)),
-                            "words": pa.array([words[begin:end].tobytes()] * parts, pa.binary()),
+                            "item_id": pa.array([batch["item_id"][first + i].as_py()] * len(some), pa.int64()),
+                            "item_key": pa.array(np.repeat((window_hashes(own, n) + np.uint64(n)).view(np.int64), len(some))),
+                            "n": pa.array(np.full(len(some), n, np.int32)),
+                            "size": pa.array(np.full(len(some), size, np.int32)),
+                            "offset": pa.array(some.astype(np.int32)),
+                            "keys": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
+                            "words": pa.array([own.tobytes() if o == 0 else None for o in some], pa.binary()),
+                            "pairs": pa.array([window_hashes(own, 2).view(np.int64) if o == 0 else None for o in some], pa.list_(pa.int64())),
                         }
                     )
 
-    return rows
-
 
 def _filter(rows: DataFrame, column: str) -> np.ndarray:
     """Which hashes modulo the filter size occur: at most FILTER_BITS / 64 rows reach the driver."""
@@ -77,44 +108,61 @@ def _filter(rows: DataFrame, column: str) -> np.ndarray:
     return np.unpackbits(found.view(np.uint8), bitorder="little").view(bool)
 
 
-def _candidates(keys_filter, lengths: list[int], longest: int):
-    def held(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where texts may hold a segment, in order, and its key."""
-        starts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for n in lengths:
-            keys = segment_keys(words, n)
-            # The filter size is a power of two, so the low bits are the remainder.
-            at = np.flatnonzero(keys_filter.value[(keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)])
-            at = at[at + n <= bounds[np.searchsorted(bounds, at, side="right")]]
-            starts.append(at)
-            found.append(keys[at])
-        order = np.argsort(np.concatenate(starts), kind="stable")
-        return np.concatenate(starts)[order], np.concatenate(found)[order]
+def least_known(size: int, edits: float) -> int:
+    """Word pairs of its item that a window keeps at least, when edits change the item."""
+    longest = next((s - 1 for s in SIZES if s > size), size)
+    return max(0, size - 1 - 2 * int(edits * longest))
+
+
+def _candidates(pairs_filter, keys_filter, sizes: list[int], edits: float):
+    def known(hashes: np.ndarray, shared) -> np.ndarray:
+        # The filter size is a power of two, so the low bits are the remainder.
+        return shared.value[(hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in hashed_texts(batch["text"]):
-                starts, keys = held(words, bounds)
-                places, begins = np.unique(starts, return_index=True)
-                begins = np.r_[begins, len(starts)]
-                for begin in range(0, len(places), PORTION):
-                    at = places[begin : begin + PORTION]
-                    ends = begins[begin : begin + len(at) + 1]
-                    text = np.searchsorted(bounds, at, side="right") - 1
-                    low = np.maximum(at - longest, bounds[text])
-                    high = np.minimum(at + longest, bounds[text + 1])
+                place, owner = np.arange(len(words)), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                pairs = np.r_[0, np.cumsum(known(window_hashes(words, 2), pairs_filter)), 0]
+                for size in sizes:
+                    ends = np.minimum(place + size, bounds[1:][owner])
+                    starts = np.flatnonzero(pairs[ends - 1] - pairs[place] >= least_known(size, edits))
+                    for begin in range(0, len(starts), PORTION):
+                        at = starts[begin : begin + PORTION]
+                        keys = embedded_keys(words, at, ends[at], size)
+                        hits = known(keys, keys_filter)
+                        some = hits.any(axis=1)
+                        at, keys, hits = at[some], keys[some], hits[some]
+                        text = owner[at]
+                        cuts = np.r_[0, np.cumsum(hits.sum(axis=1))].astype(np.int32)
+                        yield pa.RecordBatch.from_pydict(
+                            {
+                                "doc_id": batch["doc_id"].take(pa.array(first + text)),
+                                "text_key": batch["text_key"].take(pa.array(first + text)),
+                                "at": pa.array((at - bounds[text]).astype(np.int32)),
+                                "keys": pa.ListArray.from_arrays(cuts, pa.array(keys[hits].view(np.int64))),
+                            }
+                        )
+
+    return rows
+
+
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each text from ``low`` to ``high``, for all places given with it."""
+    for batch in batches:
+        for first, words, bounds in hashed_texts(batch["text"]):
+            for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+                for place in batch["places"][first + i].as_py():
+                    low, high = begin + max(0, place["low"]), min(end, begin + place["high"])
                     yield pa.RecordBatch.from_pydict(
                         {
-                            "doc_id": batch["doc_id"].take(pa.array(first + text)),
-                            "text_key": batch["text_key"].take(pa.array(first + text)),
-                            "keys": pa.ListArray.from_arrays((ends - ends[0]).astype(np.int32), pa.array(keys[ends[0] : ends[-1]].view(np.int64))),
-                            "at": pa.array((at - bounds[text]).astype(np.int32)),
-                            "around": pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary()),
+                            "doc_id": batch["doc_id"].slice(first + i, 1),
+                            "text_key": batch["text_key"].slice(first + i, 1),
+                            "item_key": pa.array([place["item_key"]], pa.int64()),
+                            "around": pa.array([words[low:high].tobytes()], pa.binary()),
                         }
                     )
 
-    return rows
-
 
 def least_edits(item: np.ndarray, text: np.ndarray) -> int:
     """Edit distance between an item and the part of a text that is closest to it."""
@@ -145,56 +193,66 @@ def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> Dat
 
     ``text_key`` is ``hash(text)`` and tells rows with the same id apart. An item counts as
     leaked if changing at most the share ``edits`` of its words gives a part of the text.
-    Missing and empty texts match nothing, nor do items of fewer than three words.
+    Unchanged items are always found, and edited ones in at least 95 of 100 cases at the default
+    share. Missing and empty texts match nothing, nor do items of fewer than three words.
     """
-    short_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    short_batches(spark, 250)
     index = materialized(
         items.select(F.col("item_id").cast("long").alias("item_id"), plain_text(F.col("text")).alias("text")).mapInArrow(
-            _item_segments(edits), "item_id long, offset int, length int, key long, words binary"
+            _item_windows, "item_id long, item_key long, n int, size int, offset int, keys array<long>, words binary, pairs array<long>"
         ),
-        "item-segments",
+        "item-windows",
     )
-    item = F.xxhash64("words").alias("item_key")
-    keyed = index.select("item_id", item, "offset", "key")
-    lengths = sorted(r.length for r in index.select("length").distinct().collect())  # At most COMPARED rows.
-    longest = index.agg(F.max(F.octet_length("words"))).first()[0] or 0
-    known = docs.sparkSession.sparkContext.broadcast(_filter(keyed, "key"))
-    find = _candidates(known, lengths, int(longest // 8 * (1 + edits)) + 1)
-    found = materialized(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), plain_text(F.col("text")).alias("text"))
-        .mapInArrow(find, "doc_id long, text_key int, keys array<long>, at int, around binary"),
-        "candidates",
-    )
-    # One comparison for all segments that place an item at the same point of a text. Texts
-    # join only the places that are left.
+    whole = index.where("words is not null")
+    keyed = materialized(index.select("item_key", "n", "offset", F.explode("keys").alias("key")).distinct(), "item-keys")
+    sizes = sorted(r.size for r in index.select("size").distinct().collect())  # At most as many as SIZES.
+    share = spark.sparkContext.broadcast
+    pairs = index.where("pairs is not null").select(F.explode("pairs").alias("pair"))
+    find = _candidates(share(_filter(pairs, "pair")), share(_filter(keyed, "key")), sizes, edits)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
+    plain = texts.withColumn("text", plain_text(F.col("text")))
+    found = materialized(plain.mapInArrow(find, "doc_id long, text_key int, at int, keys array<long>"), "candidates")
+    # One comparison for all windows that place an item at about the same point of a text.
+    place, slack = F.col("at") - F.col("offset"), F.ceil(F.col("n") * edits).cast("int") + 1
     places = (
         found.select("doc_id", "text_key", "at", F.explode("keys").alias("key"))
-        .join(materialized(keyed, "item-keys"), "key")
-        .groupBy("doc_id", "text_key", "item_id", "item_key", (F.col("at") - F.col("offset")).alias("place"))
-        .agg(F.min("at").alias("at"))
+        .join(keyed, "key")
+        .groupBy("doc_id", "text_key", "item_key", "n", F.floor(place / F.col("n")).alias("near"))
+        .agg(F.min(place).alias("low"), F.max(place).alias("high"))
+        .select("doc_id", "text_key", F.struct("item_key", (F.col("low") - slack).alias("low"), (F.col("high") + F.col("n") + slack).alias("high")).alias("place"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_list("place").alias("places"))
+    )
+    places = materialized(places.withColumn("in_text", F.xxhash64("doc_id", "text_key")), "places")
+    # Few texts hold a place; a small filter keeps the others out of the join.
+    held = with_possible(texts.withColumn("in_text", F.xxhash64("doc_id", "text_key")), F.col("in_text"), *bloom_blocks(places, "in_text"))
+    held = held.where("possible").dropDuplicates(["in_text"]).join(places.select("in_text", "places"), "in_text")
+    around = held.select("doc_id", "text_key", plain_text(F.col("text")).alias("text"), "places").mapInArrow(
+        _cut_out, "doc_id long, text_key int, item_key long, around binary"
     )
-    texts = found.select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), F.col("at").alias("in_at"), "around")
-    here = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text")) & (F.col("at") == F.col("in_at"))
     return (
-        places.join(index.select(item, "words").dropDuplicates(["item_key"]), "item_key")
-        .join(texts, here)
+        around.join(whole.select("item_key", "words").dropDuplicates(["item_key"]), "item_key")
         .withColumn("n_edits", _leak_edits(edits)("words", "around"))
         .where(F.col("n_edits") <= edits * F.octet_length("words") / 8)
+        .join(whole.select("item_key", "item_id").distinct(), "item_key")
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.min("n_edits").alias("n_edits"))
     )
 
 
 def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join documents with facts per (doc_id, text_key); rows without an id match each other."""
-    facts = materialized(found, "leaks").withColumnsRenamed({"doc_id": "leak_id", "text_key": "leak_key"})
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.hash("text") == F.col("leak_key"))
-    return docs.join(facts, same, how)
+    """Join documents, each held whole in ``doc``, with facts per (doc_id, text_key); rows without an
+    id match each other."""
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.hash("doc.text") == F.col("text_key"))
+    return held.join(materialized(found, "leaks"), same, how)
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold no benchmark item, with the columns they came with."""
-    return _matched(docs, leaked_items(docs, items).select("doc_id", "text_key").distinct(), "left_anti")
+    """Documents that hold no benchmark item, with all columns they came with."""
+    clean = _matched(docs, leaked_items(docs, items).select("doc_id", "text_key").distinct(), "left_anti")
+    return clean.select(*[F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def document_leaks(spark: SparkSession, tables: str) -> DataFrame:
@@ -202,4 +260,4 @@ def document_leaks(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(spark, tables, "documents").select("doc_id", "text")
     found = leaked_items(docs, table(spark, tables, "benchmark"))
     lists = found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return _matched(docs, lists, "left").select("doc_id", F.col("item_ids").isNull().alias("kept"), "item_ids")
+    return _matched(docs, lists, "left").select("doc.doc_id", F.col("item_ids").isNull().alias("kept"), "item_ids")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grainline.llm.filters import perhaps, shared_filter
 from grainline.llm.hashing import hashed_texts, mixed, window_hashes
 from grainline.llm.urls import bloom_blocks, with_possible
 from grainline.llm.words import short_batches, table
@@ -32,8 +33,8 @@ from grainline.session import materialized
 SIZES = (3, 4, 5, 6, 7, 8, 10, 12, 15, 18, 22, 27, 33, 41, 51, 64)
 #: Random walks, tables for each, and places of a walk that make a table's key.
 WALKS, TABLES, PLACES = 12, 8, 4
-#: Bits of a filter sent to every task, whatever the number of items.
-FILTER_BITS = 2**24
+#: Hash values of word pairs told apart, whatever the number of items.
+PAIRS = 2**21
 #: Windows worked on together, which bounds a task's memory for texts of any length.
 PORTION = 5_000
 #: Share of an item's words that edits may change.
@@ -52,15 +53,16 @@ def plain_text(text: Column) -> Column:
 def embedded_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """One key per walk and table for the windows ``words[start:end]`` of at most ``size`` words."""
     steps, keys = 2 * size, np.zeros((len(starts), WALKS * TABLES), np.uint64)
+    place, last = np.arange(size + 1), len(words) - 1
+    # Each row ends with a zero, and a walk stays at a zero once it gets there.
+    onward, back = starts[:, None] + place, ends[:, None] - 1 - place
+    onward = np.where(onward < ends[:, None], words[np.minimum(onward, last)], np.uint64(0)).ravel()
+    back = np.where(back >= starts[:, None], words[np.maximum(back, 0)], np.uint64(0)).ravel()
     for walk in range(WALKS):
-        back = walk % 2
-        at, seen = (ends - 1 if back else starts).copy(), np.zeros((steps, len(starts)), np.uint64)
+        at, seen = np.arange(len(starts)) * (size + 1), np.zeros((steps, len(starts)), np.uint64)
         for j in range(steps):
-            # Past its end a window goes on as zeros.
-            inside = (at >= starts) & (at < ends)
-            seen[j] = np.where(inside, words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
-            onward = ((seen[j] * STEPS[walk, j]) >> np.uint64(63)).astype(np.int64)
-            at += -onward if back else onward
+            np.take(back if walk % 2 else onward, at, out=seen[j])
+            at += ((seen[j] * STEPS[walk, j]) >> np.uint64(63)).view(np.int64)
         for t in range(TABLES):
             key = np.full(len(starts), 1000 * size + walk * TABLES + t, np.uint64)
             for share in SAMPLED[walk, t]:
@@ -97,15 +99,19 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     )
 
 
-def _filter(rows: DataFrame, column: str) -> np.ndarray:
-    """Which hashes modulo the filter size occur: at most FILTER_BITS / 64 rows reach the driver."""
-    place = F.pmod(F.col(column), F.lit(FILTER_BITS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-    words = rows.groupBy(F.floor(place / 64).alias("at")).agg(F.bit_or(bit).alias("bits")).collect()
-    found = np.zeros(FILTER_BITS // 64, np.int64)
-    for at, bits in words:
-        found[at] = bits
-    return np.unpackbits(found.view(np.uint8), bitorder="little").view(bool)
+def _sizes_of_pairs(index: DataFrame) -> np.ndarray:
+    """For each of PAIRS hash values of a word pair, a bit per window size whose items hold such a pair.
+
+    Four values share a row, so at most PAIRS / 4 rows reach the driver.
+    """
+    which = F.array_position(F.array(*[F.lit(s) for s in SIZES]), F.col("size")).cast("int") - 1
+    place = F.pmod(F.col("pair"), F.lit(PAIRS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 4 * 16).cast("int") + which)
+    pairs = index.select("size", F.explode("pairs").alias("pair"))
+    rows = pairs.groupBy(F.floor(place / 4).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = np.zeros(PAIRS // 4, np.int64)
+    found[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return found.view(np.uint16)
 
 
 def least_known(size: int, edits: float) -> int:
@@ -114,23 +120,20 @@ def least_known(size: int, edits: float) -> int:
     return max(0, size - 1 - 2 * int(edits * longest))
 
 
-def _candidates(pairs_filter, keys_filter, sizes: list[int], edits: float):
-    def known(hashes: np.ndarray, shared) -> np.ndarray:
-        # The filter size is a power of two, so the low bits are the remainder.
-        return shared.value[(hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
-
+def _candidates(sizes_of_pairs, keys_filter, sizes: list[int], edits: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, words, bounds in hashed_texts(batch["text"]):
                 place, owner = np.arange(len(words)), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                pairs = np.r_[0, np.cumsum(known(window_hashes(words, 2), pairs_filter)), 0]
+                held = sizes_of_pairs.value[(window_hashes(words, 2) & np.uint64(PAIRS - 1)).astype(np.int64)]
                 for size in sizes:
+                    pairs = np.r_[0, np.cumsum(held >> np.uint16(SIZES.index(size)) & np.uint16(1), dtype=np.int32), 0]
                     ends = np.minimum(place + size, bounds[1:][owner])
                     starts = np.flatnonzero(pairs[ends - 1] - pairs[place] >= least_known(size, edits))
                     for begin in range(0, len(starts), PORTION):
                         at = starts[begin : begin + PORTION]
                         keys = embedded_keys(words, at, ends[at], size)
-                        hits = known(keys, keys_filter)
+                        hits = perhaps(keys_filter.value, keys)
                         some = hits.any(axis=1)
                         at, keys, hits = at[some], keys[some], hits[some]
                         text = owner[at]
@@ -207,9 +210,7 @@ def leaked_items(docs: DataFrame, items: DataFrame, edits: float = EDITS) -> Dat
     whole = index.where("words is not null")
     keyed = materialized(index.select("item_key", "n", "offset", F.explode("keys").alias("key")).distinct(), "item-keys")
     sizes = sorted(r.size for r in index.select("size").distinct().collect())  # At most as many as SIZES.
-    share = spark.sparkContext.broadcast
-    pairs = index.where("pairs is not null").select(F.explode("pairs").alias("pair"))
-    find = _candidates(share(_filter(pairs, "pair")), share(_filter(keyed, "key")), sizes, edits)
+    find = _candidates(spark.sparkContext.broadcast(_sizes_of_pairs(whole)), shared_filter(keyed, "key"), sizes, edits)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), "text")
     plain = texts.withColumn("text", plain_text(F.col("text")))
     found = materialized(plain.mapInArrow(find, "doc_id long, text_key int, at int, keys array<long>"), "candidates")

@@ -6,7 +6,10 @@ or "perhaps", so work that it lets pass needs an exact check.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ MAX_BLOCKS = 2**20
 
 def bits(hashes: np.ndarray) -> np.ndarray:
     """Four bits of a block's 64, chosen by the hash."""
-    found = np.zeros(len(hashes), np.uint64)
+    found = np.zeros_like(hashes)
     for shift in (0, 6, 12, 18):
         found |= np.uint64(1) << ((hashes >> np.uint64(shift)) & np.uint64(63))
     return found
@@ -41,3 +44,16 @@ def perhaps(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be among the keys."""
     wanted = bits(hashes)
     return words[block(hashes, len(words))] & wanted == wanted
+
+
+def shared_filter(keys: DataFrame, column: str, max_blocks: int = MAX_BLOCKS):
+    """A broadcast filter of the hashes in a long column."""
+    blocks = max(1, min(max_blocks, keys.count() // KEYS_PER_BLOCK))
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch[column].to_numpy().view(np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(block(own, blocks)), pa.array(bits(own).view(np.int64))], ["block", "bits"])
+
+    found = filled(keys.select(column).mapInArrow(placed, "block long, bits long"), blocks)
+    return keys.sparkSession.sparkContext.broadcast(found)

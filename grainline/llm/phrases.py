@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grainline.llm.filters import KEYS_PER_BLOCK, MAX_BLOCKS, bits, block, filled, perhaps
+from grainline.llm.filters import MAX_BLOCKS, block, perhaps, shared_filter
 from grainline.llm.hashing import hashed_texts, mixed
 from grainline.llm.words import short_batches, table
 from grainline.session import materialized
@@ -228,14 +228,7 @@ def united(shards: DataFrame, least: int, name: str) -> DataFrame:
 def _filter_of(keys: DataFrame, hashes, max_blocks: int):
     """A broadcast Bloom filter of the hashes that ``hashes`` reads from each batch of keys."""
     rows = keys.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array(hashes(b).view(np.int64))], ["hash"]) for b in batches), "hash long")
-    blocks = max(1, min(max_blocks, rows.count() // KEYS_PER_BLOCK))
-
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch["hash"].to_numpy().view(np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(block(own, blocks)), pa.array(bits(own).view(np.int64))], ["block", "bits"])
-
-    return keys.sparkSession.sparkContext.broadcast(filled(rows.mapInArrow(placed, "block long, bits long"), blocks))
+    return shared_filter(rows, "hash", max_blocks)
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grainline.llm.words import WORD, table, word_count
+from grainline.llm.words import WORD, keeps_columns, table, word_count
 from grainline.session import materialized
 
 #: Key ranges per source; each holds about this fraction of the source's documents.
@@ -137,6 +137,7 @@ def with_taken(sized: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+@keeps_columns("doc_id", "source", "text")
 def mixed(docs: DataFrame, seed: int = 7, **shares) -> DataFrame:
     """Documents of the mixture with size, source_size, target and taken.
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, mixed, window_hashes, within_texts
 from grainline.llm.urls import bloom_blocks, with_possible
-from grainline.llm.words import short_batches, table
+from grainline.llm.words import keeps_columns, short_batches, table
 from grainline.session import materialized
 
 SHINGLE, BANDS, ROWS = 5, 6, 2
@@ -353,8 +353,9 @@ def duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
 
 
+@keeps_columns("doc_id", "text")
 def first_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """One document of each near-duplicate group, with the columns it came with.
+    """One document of each near-duplicate group, with all columns it came with.
 
     The one with the smallest id stays, once; rows without doc_id stay.
     """

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grainline.llm.hashing import hashed_texts, window_hashes, within_texts
-from grainline.llm.words import short_batches, table
+from grainline.llm.words import keeps_columns, short_batches, table
 from grainline.session import materialized
 
 WINDOW, ANCHOR = 50, 12
@@ -142,6 +142,7 @@ def _spread(rows: DataFrame, by: list[str]) -> DataFrame:
     return ids.where("least < most").drop("most")
 
 
+@keeps_columns("doc_id", "text")
 def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Documents whose text has lost its repeated passages, with n_words and n_removed.
 

@@ -15,6 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainline.llm.words import keeps_columns
 from grainline.session import materialized
 
 #: A filter block is four 64-bit words and serves about this many URLs.
@@ -92,6 +93,7 @@ def with_possible(rows: DataFrame, key: Column, bloom: DataFrame, blocks: int) -
     return found.withColumn("possible", hit).drop("filter_block", *WORDS)
 
 
+@keeps_columns("page_id", "url")
 def url_verdicts(
     pages: DataFrame,
     listed: DataFrame,
@@ -101,11 +103,13 @@ def url_verdicts(
     """Add host, path, rule and verdict to pages with a ``url``.
 
     The longest fitting rule decides. Without one, a page is blocked if its canonical URL is
-    that of a row of ``listed`` (column ``url``), else allowed. A missing URL is allowed, an
-    empty list blocks nothing, repeated pages and list entries are fine, and columns of
-    the input named like an added one are replaced.
+    that of a row of ``listed`` (column ``url``), else allowed. Entries of the list need no scheme.
+    A missing URL and one without a host are allowed, an empty list or entry blocks nothing,
+    repeated pages and list entries are fine, and columns of the input named like an added one
+    are replaced.
     """
-    blocked = listed.where("url is not null").select(canonical_url(F.col("url")).alias("listed_url")).distinct()
+    entry = F.when(F.col("url").contains("://"), F.col("url")).otherwise(F.concat(F.lit("://"), F.ltrim("url", F.lit("/"))))
+    blocked = listed.select(canonical_url(entry).alias("listed_url")).where("listed_url <> ''").distinct()
     blocked = materialized(blocked, "listed-urls")
     bloom, blocks = bloom_blocks(blocked, "listed_url", max_blocks)
 
@@ -129,3 +133,9 @@ def url_verdicts(
     return shown(probed.where(~hit), F.lit("allow")).unionByName(
         shown(possible, F.when(F.col("listed_url").isNull(), "allow").otherwise("block"))
     )
+
+
+def judged_pages(pages: DataFrame, listed: DataFrame, rules: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    verdicts = url_verdicts(pages.select("page_id", "url"), listed, rules)
+    return verdicts.select("page_id", "host", "path", "rule", "verdict")

@@ -39,7 +39,7 @@ MIN_HASHES = 2 * BANDS * ROWS
 LIKELY = 14
 #: Counters that say how common shingles are. Several shingles share one, which only makes the
 #: order in which they are compared less sharp.
-COUNTERS = 2**20
+COUNTERS = 2**18
 #: Texts handed to Python at a time, and so sets compared at a time.
 BATCH = 250
 FACTORS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**63, MIN_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

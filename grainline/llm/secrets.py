@@ -71,7 +71,7 @@ def random_strings(spark: SparkSession, n: int = SAMPLES) -> DataFrame:
     plain = F.translate(base64, "+/", "aZ")
     forms = F.array(base64, F.translate(base64, "+/", "-_"), plain, F.upper(plain), F.lower(plain), bits)
     chosen = F.get(forms, (F.col("id") % 6).cast("int"))
-    return spark.range(n).select(F.substring(chosen, F.lit(1), (16 + F.col("id") % 28).cast("int")).alias("t"))
+    return spark.range(n).select(F.substring(chosen, F.lit(1), (16 + F.col("id") % 28).cast("int")).alias("t"), F.col("id").alias("at"))
 
 
 def identifiers(docs: DataFrame, n: int = SAMPLES, texts: int = TEXTS) -> DataFrame:
@@ -94,7 +94,7 @@ def identifiers(docs: DataFrame, n: int = SAMPLES, texts: int = TEXTS) -> DataFr
 
     made = let(words, lambda w: F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda i: form(i, w)))
     long_enough = some.select(F.posexplode(made).alias("at", "t")).where(F.length("t") >= 16)
-    return long_enough.orderBy(F.xxhash64("t", "at"), "t").select("t").limit(n)
+    return long_enough.orderBy(F.xxhash64("t", "at"), "t").limit(n)
 
 
 def _score(token: Column, ratios: Column) -> Column:
@@ -108,8 +108,8 @@ def fit_characters(docs: DataFrame) -> tuple[Column, float] | None:
     Half of the samples train the models. The other half sets the threshold, above which at most one
     in a thousand identifiers scores. Only counts per pair leave the executors.
     """
-    samples = random_strings(docs.sparkSession).select("t", F.lit(1).alias("y")).unionByName(identifiers(docs).select("t", F.lit(0).alias("y")))
-    samples = materialized(samples.withColumn("half", F.pmod(F.xxhash64("t"), F.lit(2))), "character-samples")
+    samples = random_strings(docs.sparkSession).withColumn("y", F.lit(1)).unionByName(identifiers(docs).withColumn("y", F.lit(0)))
+    samples = materialized(samples.withColumn("half", F.pmod(F.xxhash64("at", "t"), F.lit(2))), "character-samples")
     counts = [[1.0] * CHARACTERS**2 for _ in range(2)]
     pairs = samples.where("half = 0").select("y", F.explode(_pairs(F.col("t"))).alias("pair")).groupBy("y", "pair").count()
     for y, pair, n in pairs.collect():  # At most two rows per pair of the alphabet.

@@ -95,6 +95,28 @@ def upsert_cells(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     )
 
 
+def without_deleted(cells: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Current cells that no later deletion covers.
+
+    A deletion (seq, row_key, family, columns) covers the older cells of its row: all of them if
+    ``family`` is NULL, those of the family if ``columns`` is NULL, else the named qualifiers. As only
+    the newest cell and the newest deletion of each kind count, batches can be applied in any
+    cut, and again.
+    """
+    current = upsert_cells(None, cells)
+    whole_family = F.col("family").isNotNull() & F.col("columns").isNull()
+    named = deletions.where("family is not null").select("seq", "row_key", "family", F.explode("columns").alias("qualifier"))
+    levels = [
+        (deletions.where("family is null"), ["row_key"]),
+        (deletions.where(whole_family), ["row_key", "family"]),
+        (named.where("qualifier is not null"), ["row_key", "family", "qualifier"]),
+    ]
+    for covered, keys in levels:
+        last = covered.groupBy(*keys).agg(F.max("seq").alias("deleted"))
+        current = current.join(last, keys, "left").where("deleted is null or deleted < seq").drop("deleted")
+    return current.select("row_key", "family", "qualifier", "value", "seq")
+
+
 def cell_history(cells: DataFrame) -> DataFrame:
     """Every version of every cell: per row key and qualifier, versions are numbered from 1 by
     ``seq``, both families together.

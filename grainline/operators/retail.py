@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.operators.ranking import with_score
@@ -116,6 +116,83 @@ def invoice_day(text: Column) -> Column:
     return F.when(text.rlike(INVOICE_DATE_PATTERN), F.try_to_date(F.substring_index(text, " ", 1), "M/d/yyyy"))
 
 
+def customer_cohorts(clean: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month (``cohort``), how many buy in each month since.
+
+    Takes cleaned lines and leaves out cancellations and lines without a readable date. A customer's
+    months are made distinct before they are counted, so no customer or country fills a task.
+    """
+    month = F.trunc(invoice_day(F.col("invoice_date")), "month")
+    bought = clean.where(~F.col("invoice_no").startswith("C")).select("customer_id", month.alias("month"))
+    months = bought.where("month is not null").distinct().groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    counts = (
+        months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("customers"))
+    )
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))
+
+
+def returned_purchases(clean: DataFrame) -> DataFrame:
+    """For every returned unit, the invoice on which the customer bought it.
+
+    Takes cleaned lines with a readable date. A return takes back units of the same customer and product
+    that were bought before it and are not returned yet, the oldest first. Units that no purchase
+    explains have no ``purchase_invoice``.
+
+    Purchases and returns are laid out on one line of units. How many returned units found no
+    purchase so far is the lowest point that the stock has reached below zero, which running
+    sums give; each stretch between two invoice ends then belongs to one purchase and one return.
+    """
+    product = ["customer_id", "stock_code"]
+    day, time = invoice_day(F.col("invoice_date")), F.split(F.substring_index("invoice_date", " ", -1), ":")
+    minute = F.get(time, F.lit(0)).try_cast("int") * 60 + F.get(time, F.lit(1)).try_cast("int")
+    back = F.col("invoice_no").startswith("C")
+    events = (
+        clean.where((back & (F.col("quantity") < 0)) | (~back & (F.col("quantity") > 0)))
+        .select(*product, "invoice_no", day.alias("day"), minute.alias("minute"), back.alias("back"), F.abs(F.col("quantity").cast("long")).alias("units"))
+        .where("day is not null")
+        .groupBy(*product, "day", "minute", "back", "invoice_no")
+        .agg(F.sum("units").alias("units"))
+    )
+    so_far = Window.partitionBy(*product).orderBy("day", "minute", "back", "invoice_no").rowsBetween(Window.unboundedPreceding, 0)
+    sums = events.select(
+        *product, "day", "minute", "back", "invoice_no", "units",
+        F.sum(F.when(~F.col("back"), F.col("units")).otherwise(0)).over(so_far).alias("bought"),
+        F.sum(F.when(F.col("back"), F.col("units")).otherwise(0)).over(so_far).alias("returned"),
+    )
+    missing = F.greatest(F.lit(0), F.max(F.col("returned") - F.col("bought")).over(so_far))
+    sums = sums.withColumn("missing", missing)
+    before = F.lag("missing", 1, 0).over(Window.partitionBy(*product).orderBy("day", "minute", "back", "invoice_no"))
+    sums = sums.withColumn("unexplained", F.when(F.col("back"), F.col("missing") - before).otherwise(0))
+    # Where on the line of bought units an invoice ends.
+    ends = sums.where("not back or units > unexplained").select(
+        *product,
+        F.when(F.col("back"), F.col("returned") - F.col("missing")).otherwise(F.col("bought")).alias("end"),
+        F.when(~F.col("back"), F.col("invoice_no")).alias("purchase"),
+        F.when(F.col("back"), F.col("invoice_no")).alias("return"),
+    )
+    ends = ends.groupBy(*product, "end").agg(F.max("purchase").alias("purchase"), F.max("return").alias("return"))
+    order = Window.partitionBy(*product).orderBy("end")
+    onward = order.rowsBetween(0, Window.unboundedFollowing)
+    stretches = ends.select(
+        *product,
+        F.first("purchase", ignorenulls=True).over(onward).alias("purchase_invoice"),
+        F.first("return", ignorenulls=True).over(onward).alias("return_invoice"),
+        (F.col("end") - F.lag("end", 1, 0).over(order)).alias("units"),
+    )
+    unexplained = sums.where("unexplained > 0").select(
+        *product, F.lit(None).cast("string").alias("purchase_invoice"), F.col("invoice_no").alias("return_invoice"), F.col("unexplained").alias("units")
+    )
+    return (
+        stretches.where("return_invoice is not null")
+        .unionByName(unexplained)
+        .groupBy(*product, "purchase_invoice", "return_invoice")
+        .agg(F.sum("units").alias("quantity"))
+    )
+
+
 def customer_rfm(clean: DataFrame) -> DataFrame:
     """Recency, frequency and revenue per customer, each scored 1 to 5 against all customers.
 
@@ -197,3 +274,13 @@ SELECT customer_id, last_purchase, invoices, revenue, CAST((5 * r + n - 1) // n
   CAST((5 * f + n - 1) // n AS INT) AS frequency_score, CAST((5 * m + n - 1) // n AS INT) AS revenue_score
 FROM ranked
 """
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH months AS (
+  SELECT DISTINCT customer_id, date_trunc('month', try_strptime(invoice_date, '%m/%d/%Y %H:%M'))::DATE AS month
+  FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE NOT starts_with(invoice_no, 'C')),
+firsts AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM months WHERE month IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM firsts GROUP BY cohort)
+SELECT cohort, month, count(*) AS customers, cohort_size, count(*) / cohort_size::DOUBLE AS share
+FROM firsts JOIN sizes USING (cohort) GROUP BY cohort, month, cohort_size
+"""

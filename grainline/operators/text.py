@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainline.functions.text import space_token_array, word_array
@@ -136,6 +136,23 @@ def lines_with_words(postings: DataFrame, words: Sequence[str]) -> DataFrame:
     return held.where(F.size("held") == len(wanted)).select("source", F.explode(shared).alias("line_no"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10, value: str = "value", source: str = "source") -> DataFrame:
+    """The ``k`` words that best set each file apart: frequent in it, and in few other files.
+
+    ``score`` is the word's occurrences times the natural logarithm of the number of files over
+    those that hold the word. Scores that agree to six decimal places rank by word. Words are counted per file
+    first; each task then keeps only the best of a file before they are ranked.
+    """
+    words = lines.select(F.col(source).alias("source"), F.explode(word_array(value)).alias("word"))
+    counts = words.groupBy("source", "word").agg(F.count("*").alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    every = lines.agg(F.count_distinct(source).alias("n")).scalar()
+    scored = counts.join(spread, "word").withColumn("score", F.col("occurrences") * F.ln(every / F.col("files")))
+    best = Window.partitionBy("source").orderBy(F.desc(F.round("score", 6)), "word")
+    ranked = scored.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    return ranked.select("source", "place", "word", "occurrences", "score")
+
+
 # The same results as DuckDB SQL, over a view ``text_lines``.
 WORD_TOKENS_SQL = """
 SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, word
@@ -177,3 +194,14 @@ SELECT word, source, count(*) AS occurrences, list_sort(list(DISTINCT line_no))
 FROM (SELECT source, line_no, unnest(regexp_extract_all(lower(value), '[a-z0-9_]+')) AS word FROM text_lines)
 GROUP BY word, source
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT source, word, occurrences FROM ({WORD_INDEX_SQL})),
+scored AS (
+  SELECT source, word, occurrences,
+    occurrences * ln((SELECT count(DISTINCT source) FROM text_lines) / count(*) OVER (PARTITION BY word)::DOUBLE) AS score
+  FROM counts)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY round(score, 6) DESC, word) AS INT) AS place,
+  word, occurrences, score
+FROM scored QUALIFY place <= 10
+"""

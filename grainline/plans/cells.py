@@ -90,6 +90,15 @@ def scan_rows(spark: SparkSession, tables: str) -> DataFrame:
     return cl.scan_rows(merged)
 
 
+def apply_deletions(spark: SparkSession, puts: DataFrame, deletions: DataFrame, base: str | None = None) -> DataFrame:
+    """Load puts, apply deletions, and write what is left as a new version of the table: deleted values are
+    in none of its files."""
+    left = cl.without_deleted(cl.load_cells(puts), deletions)
+    return write_version(spark, left, base or scratch_path(spark, "cell-versions"), 1).select(
+        "row_key", "family", "qualifier", "value", "seq"
+    )
+
+
 def cell_history(spark: SparkSession, tables: str) -> DataFrame:
     """All versions of all cells, to see when and by which put a value changed."""
     return cl.cell_history(cl.load_cells(cell_puts(spark, tables)))

@@ -43,6 +43,16 @@ def customer_rfm(spark: SparkSession, tables: str) -> DataFrame:
     return rt.customer_rfm(clean_transactions(spark, tables))
 
 
+def customer_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many customers of each month's newcomers buy again later."""
+    return rt.customer_cohorts(clean_transactions(spark, tables))
+
+
+def returned_purchases(spark: SparkSession, tables: str) -> DataFrame:
+    """Returned units traced to the invoices on which they were bought."""
+    return rt.returned_purchases(clean_transactions(spark, tables))
+
+
 def products_bought_together(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
     """Pairs of products that often share an invoice, with their lift."""
     return baskets.products_bought_together(retail_lines(spark, tables), min_share)

@@ -44,6 +44,11 @@ def approx_top_words(spark: SparkSession, tables: str, k: int = 10) -> DataFrame
     return tx.approx_top_words(text_lines(spark, tables), k)
 
 
+def file_keywords(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The words that best set each text file apart from the others."""
+    return tx.file_keywords(text_lines(spark, tables), k)
+
+
 def word_count_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Whole batch word count: read text files, count single-space tokens,
     write ``word<TAB>count`` lines sorted by word; returns the written counts.

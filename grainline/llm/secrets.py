@@ -77,7 +77,10 @@ def random_strings(spark: SparkSession, n: int = SAMPLES) -> DataFrame:
 def identifiers(docs: DataFrame, n: int = SAMPLES, texts: int = TEXTS) -> DataFrame:
     """Identifiers, paths, numbers and ruled lines of 16 characters and more, put together from neighbouring words
     of at most ``texts`` texts."""
-    some = docs.where("text is not null").select("text").orderBy(F.xxhash64("text")).limit(texts)
+    hashed = docs.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    # Only hashes are ranked, so the task that ranks them reads no texts.
+    least = hashed.select("hash").distinct().orderBy("hash").limit(texts)
+    some = hashed.join(F.broadcast(least), "hash").dropDuplicates(["hash"]).select("text")
     words = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,12}"), F.lit(0))
 
     def form(i: Column, words: Column) -> Column:

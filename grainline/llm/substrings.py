@@ -10,7 +10,6 @@ several documents are then hashed whole and compared.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

@@ -12,6 +12,8 @@ expression, so scoring needs no further pass over the spans.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,8 +40,8 @@ LOOSE = {
 KINDS = tuple(PATTERNS)
 CONTEXT = 24
 CUES = r"(?i)(mail|contact|write|reach|call|phone|tel|mobile|fax|card|visa|server|host|address|from)\P{L}*$"
-#: Labelled spans for the trees, and the share of true ones a threshold must reach.
-SAMPLE, PRECISION = 20_000, 0.95
+#: The share of true spans that a threshold must reach.
+PRECISION = 0.95
 
 
 def _digits(match: Column) -> Column:
@@ -135,28 +137,39 @@ def _score(model: GBTClassificationModel, inputs: list[Column]) -> Column:
 
 
 def fit_trees(labelled: DataFrame, rounds: int = 8, depth: int = 3) -> tuple[GBTClassificationModel, float] | None:
-    """Boosted trees from rows (span), with the score from which on spans are accepted.
+    """Boosted trees from all rows (span), with the score from which on spans are accepted.
+
+    Spans with the same features and label become one row that weighs as much as they do
+    together, so the trees see every span while the rows they pass over stay few.
 
     Half of the labelled spans train the trees. The other half sets the threshold: the
     lowest score above which at least 95 % of the spans are valid. None without
     examples of both kinds.
     """
-    rows = labelled.select(
-        array_to_vector(F.array(*features(F.col("span")))).alias("features"),
-        F.col("span.valid").cast("double").alias("label"),
-        F.pmod(F.xxhash64("span.match", "span.before"), F.lit(2)).alias("half"),
+    shapes = (
+        labelled.select(
+            F.array(*features(F.col("span"))).alias("shape"),
+            F.col("span.valid").cast("double").alias("label"),
+            F.pmod(F.xxhash64("span.match", "span.before"), F.lit(2)).alias("half"),
+        )
+        .groupBy("shape", "label", "half")
+        .agg(F.count("*").cast("double").alias("weight"))
+        .sortWithinPartitions("shape", "label", "half")
     )
-    rows = materialized(rows.coalesce(4), "pii-sample")
+    rows = materialized(shapes, "pii-shapes").withColumn("features", array_to_vector("shape"))
     train = rows.where("half = 0")
-    if train.select("label").distinct().count() < 2:
+    size, labels = train.agg(F.count("*"), F.count_distinct("label")).first()
+    if labels < 2:
         return None
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, maxBins=32, seed=7).fit(train)
+    # Split points come from all rows only while these are no more than the square of the bins (or 10,000).
+    bins = max(32, isqrt(size) + 1)
+    model = GBTClassifier(maxIter=rounds, maxDepth=depth, maxBins=bins, weightCol="weight", seed=7).fit(train)
     scored = model.transform(rows.where("half = 1")).select(
-        "label", F.floor(vector_to_array("probability")[1] * 100).alias("score")
+        "label", "weight", F.floor(vector_to_array("probability")[1] * 100).alias("score")
     )
     valid = total = 0
     threshold = 1.01
-    by_score = scored.groupBy("score").agg(F.sum("label").alias("valid"), F.count("*").alias("n"))
+    by_score = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("valid"), F.sum("weight").alias("n"))
     for row in by_score.orderBy(F.desc("score")).collect():  # At most 101 rows.
         valid, total = valid + row["valid"], total + row["n"]
         if valid >= PRECISION * total:
@@ -165,11 +178,11 @@ def fit_trees(labelled: DataFrame, rounds: int = 8, depth: int = 3) -> tuple[GBT
 
 
 @keeps_columns("doc_id", "text")
-def personal_spans(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def personal_spans(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by ``found``: spans struct<kind_no, start, end, kind, match, before, valid>.
 
-    ``valid`` marks those that meet a strict format; the trees, fitted on at most
-    ``sample`` labelled spans, added the others where they overlap none of them. Missing and
+    ``valid`` marks those that meet a strict format; the trees, fitted on all
+    labelled spans, added the others where they overlap none of them. Missing and
     empty texts have none, repeated rows are judged alike, and all other columns stay, except one
     named like the new column.
     """
@@ -181,7 +194,7 @@ def personal_spans(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     )
     spans = proposals.select(F.explode("found").alias("span"))
     spans = spans.unionByName(spans.select(F.explode(rewritten(F.col("span"))).alias("span")))
-    fitted = fit_trees(spans.orderBy(F.xxhash64("span.match", "span.before"), "span.start").limit(sample))
+    fitted = fit_trees(spans)
     strict = F.sort_array(F.filter("found", lambda s: s["valid"]))
     if fitted is None:
         return proposals.select(*kept, strict.alias("found"))

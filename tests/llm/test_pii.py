@@ -26,3 +26,12 @@ def test_local_numbers_and_disguised_addresses(spark):
     found = {x.doc_id: [s.match for s in x.found] for x in pii.personal_spans(docs).where(f"doc_id < {len(checks)}").collect()}
     assert [found[i] for i in range(len(LOCAL) + 1)] == [[n] for n in [*LOCAL, "jo at example dot com"]]
     assert [checks[i] for i in range(len(LOCAL) + 1, len(checks)) if found[i]] == []
+
+
+def test_all_labelled_spans_reach_the_trees(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "fit_trees", lambda labelled: seen.append(labelled.count()))
+    docs = spark.range(4500).selectExpr("id as doc_id", "concat('server 10.2.3.', id) as text")
+    # An address and the four numbers in it.
+    assert pii.personal_spans(docs).count() == 4500
+    assert seen == [5 * 4500]

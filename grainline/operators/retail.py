@@ -174,13 +174,14 @@ def returned_purchases(clean: DataFrame) -> DataFrame:
         F.when(F.col("back"), F.col("invoice_no")).alias("return"),
     )
     ends = ends.groupBy(*product, "end").agg(F.max("purchase").alias("purchase"), F.max("return").alias("return"))
-    order = Window.partitionBy(*product).orderBy("end")
-    onward = order.rowsBetween(0, Window.unboundedFollowing)
+    # The next end of each kind, taken backwards: a frame that only grows is read once, one that shrinks anew for each row.
+    backwards = Window.partitionBy(*product).orderBy(F.desc("end"))
+    onward = backwards.rowsBetween(Window.unboundedPreceding, 0)
     stretches = ends.select(
         *product,
-        F.first("purchase", ignorenulls=True).over(onward).alias("purchase_invoice"),
-        F.first("return", ignorenulls=True).over(onward).alias("return_invoice"),
-        (F.col("end") - F.lag("end", 1, 0).over(order)).alias("units"),
+        F.last("purchase", ignorenulls=True).over(onward).alias("purchase_invoice"),
+        F.last("return", ignorenulls=True).over(onward).alias("return_invoice"),
+        (F.col("end") - F.lead("end", 1, 0).over(backwards)).alias("units"),
     )
     unexplained = sums.where("unexplained > 0").select(
         *product, F.lit(None).cast("string").alias("purchase_invoice"), F.col("invoice_no").alias("return_invoice"), F.col("unexplained").alias("units")

@@ -51,6 +51,13 @@ def test_returns_equal_a_walk_unit_by_unit(spark):
     assert rows_of(rt.returned_purchases(df)) == traced(lines)
 
 
+def test_no_return_reads_all_later_ones(spark):
+    """A frame that ends with the group is read anew for each row: quadratic for a product bought very often."""
+    plan = rt.returned_purchases(spark.createDataFrame([], rt.RETAIL_SCHEMA))._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan
+    assert "unboundedfollowing" not in plan
+
+
 def test_stored_returns_add_up(spark, odd_dir):
     clean = retail_jobs.clean_transactions(spark, odd_dir)
     got = {r[0]: r[1] for r in rt.returned_purchases(clean).groupBy("return_invoice").agg({"quantity": "sum"}).collect()}

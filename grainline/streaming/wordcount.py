@@ -85,7 +85,7 @@ def run_word_count(
     open when the input ends are in the output too. Called again on the same
     checkpoint, it resumes after the last committed batch.
     """
-    common.use_rocksdb_state(spark)
+    common.use_rocksdb_state(spark, changelog=every is not None)
     query = common.run(common.upsert_log(counts, output), checkpoint, every)
     if every is not None:
         common.drain(query)
